@@ -1,0 +1,28 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each constant is a query over views named after the delivered tables; the test
+suite runs it in DuckDB and compares it with the Spark job.
+"""
+
+# Recent monthly mean level beside the all-year normals of that calendar month.
+LEVEL_RECENT_VS_NORMALS = """
+WITH r AS (SELECT DISTINCT * FROM level_readings),
+m AS (SELECT max(date_mesure) AS mx FROM level_readings),
+st AS (SELECT station_code, arg_min(label, station_id) AS label,
+              arg_min(commune, station_id) AS commune, arg_min(altitude, station_id) AS altitude
+       FROM stations GROUP BY station_code),
+agg AS (
+  SELECT code_bss, month(date_mesure) AS month,
+         count(*) FILTER (WHERE date_mesure >= mx - INTERVAL 12 MONTH AND date_mesure <= mx) AS nrec,
+         min(date_mesure) FILTER (WHERE date_mesure >= mx - INTERVAL 12 MONTH AND date_mesure <= mx)
+           AS first_recent_date,
+         avg(niveau_nappe_eau) FILTER (WHERE date_mesure >= mx - INTERVAL 12 MONTH
+           AND date_mesure <= mx) AS recent_mean,
+         min(niveau_nappe_eau) AS normal_min, max(niveau_nappe_eau) AS normal_max,
+         avg(niveau_nappe_eau) AS normal_mean
+  FROM r, m GROUP BY code_bss, month(date_mesure))
+SELECT a.code_bss, CAST(a.month AS INTEGER) AS month, CAST(a.first_recent_date AS DATE)
+       AS first_recent_date, a.recent_mean, a.normal_min, a.normal_max, a.normal_mean,
+       st.label, st.commune, st.altitude
+FROM agg a JOIN st ON st.station_code = a.code_bss WHERE a.nrec > 0
+"""
