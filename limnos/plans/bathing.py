@@ -195,3 +195,123 @@ def run_water_load(spark: SparkSession, tables_dir: str,
                    stored_through: str | None = "2019-12-31") -> DataFrame:
     t = Tables(spark, tables_dir)
     return water_load(t.bathing_analyses, t.stations, stored_through)
+
+
+# Reference SQL (DuckDB, over views named after the tables).  RE2's \s is ASCII
+# only, so the Unicode white-space set is spelled out.
+_WS = r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _num(c: str) -> str:
+    return "TRY_CAST(replace(regexp_replace(" + c + ", '" + _WS + "', '', 'g'), ',', '.') AS DOUBLE)"
+
+
+_SITE = """site AS (SELECT station_code, station_id FROM stations
+         QUALIFY row_number() OVER (PARTITION BY station_code ORDER BY station_id) = 1)"""
+
+# One censored result per distinct sample row and series.
+ANALYSIS_FACT_SQL = """
+WITH """ + _SITE + """,
+u AS (SELECT * FROM (SELECT DISTINCT * FROM bathing_analyses)
+      UNPIVOT INCLUDE NULLS (cell FOR series IN (colonies_pct, cell_count, toxigenic_cells,
+        toxigenic_biovolume, microcystins, anatoxin, cylindrospermopsin, saxitoxin))),
+p AS (SELECT *, regexp_replace(cell, '^""" + _WS + "+|" + _WS + """+$', '', 'g') AS raw FROM u),
+r AS (SELECT *, CASE WHEN raw IS NULL THEN '0' WHEN raw = '<100' THEN '9'
+                     WHEN raw = 'N.D.' THEN '2' WHEN starts_with(raw, '<') THEN '10'
+                     ELSE '1' END AS remark_code FROM p)
+SELECT site.station_id AS site_id, r.site_code, r.sample_date,
+       coalesce(r.sample_code, r.site_code || strftime(r.sample_date, '%Y%m%d')) AS sample_code,
+       r.series, r.remark_code,
+       CASE WHEN remark_code IN ('9', '2', '10') THEN 0.0 WHEN remark_code = '0' THEN NULL
+            ELSE """ + _num("raw") + """ END AS result,
+       CASE WHEN remark_code IN ('9', '10') THEN """ + _num("substr(raw, 2)") + """
+       END AS loq,
+       '0000000024' AS network_code
+FROM r LEFT JOIN site ON site.station_code = r.site_code
+"""
+
+# Season rows per site and year with samples.
+SEASON_FACT_SQL = """
+WITH """ + _SITE + """,
+sy AS (SELECT DISTINCT site_code, year(sample_date) AS year FROM bathing_analyses)
+SELECT site.station_id AS site_id, site_code, CAST(year AS INTEGER) AS year,
+       make_date(year, 6, 15) AS season_start, make_date(year, 9, 15) AS season_end,
+       CAST(make_date(year, 9, 15) - make_date(year, 6, 15) AS INTEGER) AS season_days,
+       '0000000024' AS network_code, '61' AS unit_code
+FROM sy LEFT JOIN site ON site.station_code = sy.site_code
+"""
+
+# Sampled sites with registered attributes and sampling span.
+SITE_LIST_SQL = """
+WITH reg AS (SELECT * FROM stations
+         QUALIFY row_number() OVER (PARTITION BY station_code ORDER BY station_id) = 1),
+span AS (SELECT site_code, min(sample_date) AS first_date, max(sample_date) AS last_date,
+                count(*) AS n_samples FROM (SELECT DISTINCT * FROM bathing_analyses) GROUP BY 1)
+SELECT span.site_code, reg.station_id AS site_id,
+       regexp_replace(reg.label, '^""" + _WS + "+|" + _WS + """+$', '', 'g') AS label,
+       reg.coord_x, reg.coord_y, reg.srid, first_date, last_date, n_samples
+FROM span LEFT JOIN reg ON reg.station_code = span.site_code
+"""
+
+# Bans with their length and the part inside that year's season.
+BAN_DAYS_SQL = """
+WITH """ + _SITE + """,
+b AS (SELECT DISTINCT * FROM bathing_bans),
+o AS (SELECT b.*, CAST(least(ban_end, make_date(year(ban_start), 9, 15))
+                       - greatest(ban_start, make_date(year(ban_start), 6, 15)) AS INTEGER) AS ov
+      FROM b)
+SELECT site.station_id AS site_id, o.site_code, ban_start, ban_end,
+       CAST(ban_end - ban_start AS INTEGER) AS ban_days,
+       CASE WHEN ban_start IS NULL OR ban_end IS NULL OR ban_end < ban_start OR ov < 0 THEN NULL
+            ELSE ov END AS season_days,
+       '61' AS unit_code, ban_type, comment
+FROM o LEFT JOIN site ON site.station_code = o.site_code
+"""
+
+# Samples, detections and alerts per site and year.
+ALERT_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bathing_analyses),
+v AS (SELECT site_code, sample_date,
+        coalesce(""" + _num("toxigenic_biovolume") + """ > 1, false) AS a1,
+        coalesce(""" + _num("microcystins") + """ > 0.3, false)
+        OR coalesce(""" + _num("anatoxin") + """ > 0, false)
+        OR coalesce(""" + _num("cylindrospermopsin") + """ > 42, false)
+        OR coalesce(""" + _num("saxitoxin") + """ > 30, false) AS a2,
+        coalesce(""" + _num("microcystins") + """ > 0, false)
+        OR coalesce(""" + _num("anatoxin") + """ > 0, false)
+        OR coalesce(""" + _num("cylindrospermopsin") + """ > 0, false)
+        OR coalesce(""" + _num("saxitoxin") + """ > 0, false) AS det
+      FROM d)
+SELECT site_code, CAST(year(sample_date) AS INTEGER) AS year, count(*) AS n_samples,
+       count(*) FILTER (WHERE a1) AS n_alert1, count(*) FILTER (WHERE a2) AS n_alert2,
+       count(*) FILTER (WHERE det) AS n_toxin_detected, max(sample_date) AS last_date
+FROM v GROUP BY 1, 2
+"""
+
+# Non-cyanobacteria cells, rounded half to even.
+OTHER_FLORA_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bathing_analyses),
+v AS (SELECT site_code, sample_date, sample_code,
+             """ + _num("colonies_pct") + """ AS colonies_pct,
+             """ + _num("cell_count") + """ AS cell_count FROM d)
+SELECT *, CAST(round_even((100 - colonies_pct) / 100 * cell_count, 0) AS BIGINT) AS other_flora
+FROM v WHERE colonies_pct IS NOT NULL AND cell_count IS NOT NULL
+"""
+
+# Days above 100,000 cells per sample within the season.
+EXCEEDANCE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bathing_analyses),
+c AS (SELECT *, regexp_replace(cell_count, '""" + _WS + """', '', 'g') AS t FROM d),
+v AS (SELECT site_code, sample_date, sample_code,
+             CASE WHEN starts_with(t, '<') THEN 0 ELSE TRY_CAST(t AS BIGINT) END AS cnt,
+             year(sample_date) AS y FROM c),
+k AS (SELECT * FROM v WHERE cnt IS NOT NULL),
+n AS (SELECT k.*, coalesce((SELECT min(k2.sample_date) FROM k k2 WHERE k2.site_code = k.site_code
+                             AND year(k2.sample_date) = k.y AND k2.sample_date > k.sample_date),
+                            make_date(k.y, 9, 15)) AS next_date FROM k),
+e AS (SELECT *, CAST(least(next_date, make_date(y, 9, 15))
+                     - greatest(sample_date, make_date(y, 6, 15)) AS INTEGER) AS span FROM n)
+SELECT site_code, sample_date, sample_code, cnt AS cell_count, next_date,
+       CASE WHEN cnt <= 100000 THEN 0 WHEN span < 0 THEN NULL ELSE span END AS exceedance_days
+FROM e
+"""

@@ -165,3 +165,93 @@ def run_value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_distinct_samples_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_samples_approx(Tables(spark, tables_dir).lab_results)
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+
+# One row per analysis key: first received, then smallest limit; then imputed.
+STANDARDIZE_SQL = """
+WITH kept AS (
+  SELECT * FROM lab_results WHERE result IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY sample_date, sample_code, result, remark_code, param_code, network_code,
+                 station_code, support_code, fraction_code, unit_code
+    ORDER BY received_at, loq NULLS LAST) = 1)
+SELECT 'LAB' AS source, CAST(year(sample_date) AS VARCHAR) AS year, sample_date,
+       coalesce(sample_code, strftime(sample_date, '%Y%mm%dd') || station_code) AS sample_code,
+       result, remark_code,
+       CASE WHEN loq IS NOT NULL THEN loq WHEN remark_code IS NULL THEN NULL
+            WHEN remark_code = 1 THEN 0.0 ELSE result END AS loq,
+       param_code, param_name, coalesce(network_code, '0000000000') AS network_code,
+       network_name, station_code, station_label, support_code, support_label, medium_code,
+       fraction_code, unit_code, DATE '2025-01-15' AS import_date
+FROM kept
+"""
+
+# Yearly 90th percentile (linear interpolation) of standardised results.
+Q90_SQL = """
+WITH kept AS (
+  SELECT * FROM lab_results WHERE result IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY sample_date, sample_code, result, remark_code, param_code, network_code,
+                 station_code, support_code, fraction_code, unit_code
+    ORDER BY received_at, loq NULLS LAST) = 1)
+SELECT station_code, param_code, year(sample_date) AS year, count(*) AS n,
+       quantile_cont(result, 0.9) AS p90
+FROM kept GROUP BY station_code, param_code, year(sample_date)
+"""
+
+# One-line delivery summary; a null counts as one distinct value.
+LOAD_SUMMARY_SQL = """
+WITH codes AS (SELECT DISTINCT station_code FROM lab_results),
+reg AS (SELECT DISTINCT station_code FROM stations)
+SELECT (SELECT count(*) FROM lab_results) AS n_rows,
+       (SELECT count(DISTINCT coalesce(sample_code, '<null>')) FROM lab_results) AS n_samples,
+       (SELECT count(DISTINCT param_code) + max(CASE WHEN param_code IS NULL THEN 1 ELSE 0 END)
+          FROM lab_results) AS n_params,
+       (SELECT count(DISTINCT network_code) + max(CASE WHEN network_code IS NULL THEN 1 ELSE 0 END)
+          FROM lab_results) AS n_networks,
+       (SELECT count(*) FROM codes) AS n_sites,
+       (SELECT count(*) FROM codes WHERE station_code IN (SELECT station_code FROM reg))
+         AS n_known_sites,
+       (SELECT count(*) FROM codes WHERE station_code NOT IN (SELECT station_code FROM reg)
+          OR station_code IS NULL) AS n_unknown_sites,
+       (SELECT min(sample_date) FROM lab_results) AS first_date,
+       (SELECT max(sample_date) FROM lab_results) AS last_date
+"""
+
+# Rows per combination of null flags.
+MISSING_PATTERNS_SQL = """
+SELECT sample_code IS NULL AS sample_code_null, result IS NULL AS result_null,
+       remark_code IS NULL AS remark_code_null, loq IS NULL AS loq_null,
+       network_code IS NULL AS network_code_null, medium_code IS NULL AS medium_code_null,
+       count(*) AS n_rows
+FROM lab_results GROUP BY ALL
+"""
+
+# Count, nulls, min, quartiles, mean and max per numeric column.
+COLUMN_PROFILE_SQL = """
+WITH v AS (
+  SELECT 'result' AS column_name, result AS value FROM lab_results
+  UNION ALL SELECT 'loq', loq FROM lab_results
+  UNION ALL SELECT 'remark_code', CAST(remark_code AS DOUBLE) FROM lab_results)
+SELECT column_name, count(*) AS n_rows, count(*) - count(value) AS n_null, min(value) AS min,
+       quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+       quantile_cont(value, 0.75) AS q3, avg(value) AS mean, max(value) AS max
+FROM v GROUP BY column_name
+"""
+
+# 30-bin equal-width histogram per parameter and year.
+HISTOGRAM_SQL = """
+WITH v AS (SELECT param_code, year(sample_date) AS year, result FROM lab_results
+           WHERE result IS NOT NULL),
+b AS (SELECT param_code, year, min(result) AS lo, max(result) AS hi FROM v GROUP BY ALL),
+j AS (SELECT v.param_code, v.year, lo, (hi - lo) / 30.0 AS w,
+             CASE WHEN hi = lo THEN 1
+                  ELSE least(CAST(floor((result - lo) / ((hi - lo) / 30.0)) AS BIGINT) + 1, 30)
+             END AS bin
+      FROM v JOIN b USING (param_code, year))
+SELECT param_code, year, CAST(bin AS INTEGER) AS bin, any_value(lo) + (bin - 1) * any_value(w)
+       AS lower, any_value(lo) + bin * any_value(w) AS upper, count(*) AS n
+FROM j GROUP BY param_code, year, bin
+"""

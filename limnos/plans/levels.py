@@ -123,6 +123,70 @@ def recent_vs_normals(readings: DataFrame, stations: DataFrame, months: int = 12
         "normal_mean", "label", "commune", "altitude")
 
 
+# Reference SQL (DuckDB, over views named after the tables) stating each report.
+
+# Trailing-year monthly mean beside the all-year normals of that calendar month.
+RECENT_VS_NORMALS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM level_readings),
+m AS (SELECT max(date_mesure) AS mx FROM level_readings),
+st AS (SELECT * FROM stations
+       QUALIFY row_number() OVER (PARTITION BY station_code ORDER BY station_id) = 1),
+agg AS (
+  SELECT code_bss, month(date_mesure) AS month,
+         count(*) FILTER (WHERE date_mesure >= mx - INTERVAL 12 MONTH AND date_mesure <= mx) AS nrec,
+         min(date_mesure) FILTER (WHERE date_mesure >= mx - INTERVAL 12 MONTH AND date_mesure <= mx)
+           AS first_recent_date,
+         avg(niveau_nappe_eau) FILTER (WHERE date_mesure >= mx - INTERVAL 12 MONTH
+           AND date_mesure <= mx) AS recent_mean,
+         min(niveau_nappe_eau) AS normal_min, max(niveau_nappe_eau) AS normal_max,
+         avg(niveau_nappe_eau) AS normal_mean
+  FROM r, m GROUP BY code_bss, month(date_mesure))
+SELECT a.code_bss, CAST(a.month AS INTEGER) AS month, CAST(a.first_recent_date AS DATE)
+       AS first_recent_date, a.recent_mean, a.normal_min, a.normal_max, a.normal_mean,
+       st.label, st.commune, st.altitude
+FROM agg a JOIN st ON st.station_code = a.code_bss WHERE a.nrec > 0
+"""
+
+# Readings of the latest calendar month with borehole attributes.
+LATEST_MONTH_REPORT_SQL = """
+WITH m AS (SELECT max(date_mesure) AS mx FROM level_readings),
+st AS (SELECT * FROM stations
+       QUALIFY row_number() OVER (PARTITION BY station_code ORDER BY station_id) = 1)
+SELECT r.code_bss, make_timestamp(r.timestamp_mesure * 1000) AS measured_at,
+       r.profondeur_nappe AS depth, r.niveau_nappe_eau AS level_ngf, r.qualification,
+       year(r.date_mesure) AS year, month(r.date_mesure) AS month,
+       st.label, st.commune, st.altitude, st.coord_x, st.coord_y
+FROM level_readings r, m JOIN st ON st.station_code = r.code_bss
+WHERE date_trunc('month', r.date_mesure) = date_trunc('month', m.mx)
+"""
+
+# Mean level and depth per borehole, year and month.
+MONTHLY_MEANS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM level_readings),
+st AS (SELECT * FROM stations
+       QUALIFY row_number() OVER (PARTITION BY station_code ORDER BY station_id) = 1)
+SELECT code_bss, year(date_mesure) AS year, month(date_mesure) AS month,
+       min(date_mesure) AS first_date, avg(niveau_nappe_eau) AS mean_level,
+       avg(profondeur_nappe) AS mean_depth, count(*) AS n_readings,
+       any_value(st.label) AS label, any_value(st.commune) AS commune,
+       any_value(st.altitude) AS altitude
+FROM r JOIN st ON st.station_code = r.code_bss
+GROUP BY code_bss, year(date_mesure), month(date_mesure)
+"""
+
+# Conformed readings after the stored mark.
+LEVEL_LOAD_SQL = """
+WITH r AS (SELECT DISTINCT * FROM level_readings WHERE date_mesure > DATE '2020-12-31'),
+st AS (SELECT station_code, min(station_id) AS station_id FROM stations GROUP BY station_code)
+SELECT r.code_bss, st.station_id, make_timestamp(r.timestamp_mesure * 1000) AS measured_at,
+       r.date_mesure AS measured_on, r.niveau_nappe_eau AS level_ngf, r.profondeur_nappe AS depth,
+       year(r.date_mesure) AS year, month(r.date_mesure) AS month, r.qualification,
+       r.nom_continuite AS continuity, r.mode_obtention AS obtained_by, r.statut AS status,
+       r.nom_producteur AS producer, DATE '2025-01-15' AS load_date
+FROM r LEFT JOIN st ON st.station_code = r.code_bss
+"""
+
+
 # Jobs over a folder of delivered tables: (spark, tables_dir) -> DataFrame.
 
 def run_level_load(spark: SparkSession, tables_dir: str, stored_through: str | None = "2020-12-31",
