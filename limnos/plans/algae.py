@@ -230,3 +230,48 @@ def run_year_extract(spark: SparkSession, tables_dir: str, year: int = 2019) ->
 def run_occurrence_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occurrence_years(Tables(spark, tables_dir).algae_monthly)
 
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+_WS = r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_CELLS = """
+cells AS (
+  SELECT num_geo, regexp_replace(nom_du_site, '^""" + _WS + "+|" + _WS + """+$', '', 'g')
+           AS site_name,
+         CAST(substr(col, 4, 4) AS INTEGER) AS year, CAST(substr(col, 9, 2) AS INTEGER) AS month,
+         CASE WHEN v = -999 THEN NULL ELSE v END AS area
+  FROM (UNPIVOT (SELECT DISTINCT * FROM algae_monthly) ON COLUMNS('^sf_')
+        INTO NAME col VALUE v))"""
+
+# One row per surveyed monthly cell.
+MONTHLY_LONG_SQL = "WITH" + _CELLS + "\nSELECT num_geo, site_name, year, month, area FROM cells"
+
+# Count, total, max and mean per site, year and overlapping season.
+SEASON_ROLLUP_SQL = "WITH" + _CELLS + """,
+tagged AS (SELECT *, 'avril-octobre' AS season FROM cells
+           UNION ALL SELECT *, 'avril-mai' FROM cells WHERE month IN (4, 5)
+           UNION ALL SELECT *, 'aout-septembre' FROM cells WHERE month IN (8, 9))
+SELECT num_geo, site_name, year, season, count(area) AS n_months,
+       coalesce(sum(area), 0.0) AS total_area, max(area) AS max_area,
+       CASE WHEN count(area) > 0 THEN coalesce(sum(area), 0.0) / count(area) END AS mean_area
+FROM tagged GROUP BY num_geo, site_name, year, season
+"""
+
+# Total area over all years divided by the years with values.
+MEAN_PER_YEAR_SQL = "WITH" + _CELLS + """
+SELECT num_geo, site_name, sum(area) AS total_area, count(DISTINCT year) AS n_years,
+       sum(area) / count(DISTINCT year) AS mean_per_year
+FROM cells WHERE area IS NOT NULL GROUP BY num_geo, site_name
+"""
+
+# Years with any stranding per sheet site.
+OCCURRENCE_YEARS_SQL = "WITH" + _CELLS + """,
+sites AS (SELECT DISTINCT num_geo,
+            regexp_replace(nom_du_site, '^""" + _WS + "+|" + _WS + """+$', '', 'g') AS site_name
+          FROM algae_monthly)
+SELECT s.num_geo, s.site_name,
+       (SELECT count(DISTINCT c.year) FROM cells c WHERE c.num_geo IS NOT DISTINCT FROM s.num_geo
+          AND c.site_name = s.site_name AND c.area > 0) AS n_years_with_stranding,
+       '2007-2024' AS period
+FROM sites s
+"""

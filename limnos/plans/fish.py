@@ -87,7 +87,7 @@ def abundance_classes(catches: DataFrame, ops: DataFrame, species: DataFrame,
     t = t.join(sp, "species_code", "left")
     cls = classify_ladder("effectif", ["inf1", "inf2", "inf3", "inf4", "inf5"])
     match = F.filter("expected", lambda e: e["river_type"] == F.col("river_type"))
-    exp = F.element_at(match, 1)["abundance"]
+    exp = F.try_element_at(match, F.lit(1))["abundance"]
     exp = F.when(exp == "0,5", F.lit("P")).otherwise(exp)
     return t.select("ope_id", "sta_code", "species_code", "effectif", "river_type",
                     cls.alias("abundance_class"), exp.alias("expected_class"))
@@ -262,3 +262,57 @@ def run_biennial_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return biennial_series(indicator_load(t.fish_operations, t.stations, t.territories,
                                           t.quality_bands))
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+
+# Totals per operation and species.
+CATCH_TOTALS_SQL = """
+SELECT ope_id, esp_code_alternatif AS species_code, CAST(sum(lop_effectif) AS BIGINT) AS effectif,
+       max(pas_numero) AS max_pass, count(*) AS n_lots
+FROM (SELECT DISTINCT * FROM fish_catches) GROUP BY 1, 2
+"""
+
+# Index and metrics per scored operation, with their classes.
+INDEX_CLASSES_SQL = """
+WITH l AS (
+  SELECT ope_id, sta_code, metric, value FROM (
+    SELECT ope_id, sta_code, ipr, ner, nel, nte, dit, dio, dii, dti FROM fish_operations
+    WHERE ipr IS NOT NULL)
+  UNPIVOT (value FOR metric IN (ipr, ner, nel, nte, dit, dio, dii, dti))),
+b AS (SELECT lower_bound, upper_bound,
+             CASE WHEN class_label = 'Excellent' THEN 'Très bon' ELSE class_label END AS lbl
+      FROM quality_bands WHERE param_code = 'IPR' AND altitude_max IS NULL)
+SELECT ope_id, sta_code, metric, value,
+       CASE WHEN metric = 'ipr' THEN (SELECT any_value(lbl) FROM b
+                                      WHERE b.lower_bound < value AND value <= b.upper_bound)
+            WHEN value > -99/7 AND value <= 5/7 THEN 'Très bon'
+            WHEN value > 5/7 AND value <= 16/7 THEN 'Bon'
+            WHEN value > 16/7 AND value <= 25/7 THEN 'Médiocre'
+            WHEN value > 25/7 AND value <= 36/7 THEN 'Mauvais'
+            WHEN value > 36/7 AND value <= 1e6/7 THEN 'Très mauvais' END AS class_label
+FROM l
+"""
+
+# Observed and expected abundance classes per catch.
+ABUNDANCE_CLASSES_SQL = """
+WITH t AS (SELECT ope_id, esp_code_alternatif AS species_code,
+                  CAST(sum(lop_effectif) AS BIGINT) AS effectif
+           FROM (SELECT DISTINCT * FROM fish_catches) GROUP BY 1, 2),
+st AS (SELECT station_code, river_type FROM stations WHERE station_kind = 'fish'
+       QUALIFY row_number() OVER (PARTITION BY station_code ORDER BY station_id) = 1),
+j AS (SELECT t.*, o.sta_code, st.river_type, s.inf1, s.inf2, s.inf3, s.inf4, s.inf5, s.expected
+      FROM t LEFT JOIN fish_operations o USING (ope_id)
+      LEFT JOIN st ON st.station_code = o.sta_code
+      LEFT JOIN fish_species s USING (species_code))
+SELECT ope_id, sta_code, species_code, effectif, river_type,
+       CASE WHEN effectif IS NULL OR effectif = 0 OR inf1 IS NULL THEN NULL
+            WHEN effectif < inf1 THEN ''
+            WHEN effectif >= inf5 THEN '5' WHEN effectif >= inf4 THEN '4'
+            WHEN effectif >= inf3 THEN '3' WHEN effectif >= inf2 THEN '2' ELSE '1'
+       END AS abundance_class,
+       (SELECT CASE WHEN e.abundance = '0,5' THEN 'P' ELSE e.abundance END
+        FROM (SELECT unnest(expected) AS e) WHERE e.river_type = j.river_type LIMIT 1)
+         AS expected_class
+FROM j
+"""

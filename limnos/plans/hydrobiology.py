@@ -267,3 +267,74 @@ def run_network_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_box_stats(Tables(spark, tables_dir).bio_results)
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+_ANALYSIS = """
+a AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(code_station_hydrobio, '[0-9]+')
+              AND length(code_station_hydrobio) < 8
+         THEN lpad(code_station_hydrobio, 8, '0') ELSE code_station_hydrobio END AS station_code,
+    CAST(CASE WHEN regexp_full_match(date_prelevement, '\\d{4}-\\d{1,2}-\\d{1,2}')
+              THEN try_strptime(date_prelevement, '%Y-%m-%d')
+              WHEN regexp_full_match(date_prelevement, '\\d{1,2}/\\d{1,2}/\\d{4}')
+              THEN try_strptime(date_prelevement, '%d/%m/%Y') END AS DATE) AS sample_date,
+    CASE WHEN resultat_indice IN (-999, 999) THEN NULL ELSE resultat_indice END AS result
+  FROM (SELECT DISTINCT * FROM bio_results))"""
+_CLASSED = """,
+c AS (SELECT a.*, b.class_id FROM a JOIN quality_bands b
+      ON b.valid = 1 AND b.param_code = a.code_indice AND b.lower_bound <= a.result
+         AND a.result < b.upper_bound
+      WHERE a.result IS NOT NULL AND a.sample_date IS NOT NULL
+        AND a.code_indice IN ('5856', '5910', '7036', '1000', '2527', '6951', '2928', '7613'))"""
+
+# Worst class, mean value and highest qualification per site, index and year.
+ANNUAL_CLASS_SQL = "WITH" + _ANALYSIS + _CLASSED + """
+SELECT station_code, code_indice, CAST(year(sample_date) AS INTEGER) AS year,
+       max(class_id) AS class_id, avg(result) AS mean_result,
+       max(TRY_CAST(code_qualification AS INTEGER)) AS max_qualification
+FROM c GROUP BY station_code, code_indice, year(sample_date)
+"""
+
+# Worst class among the classed indices per site and year.
+OVERALL_CLASS_SQL = "WITH" + _ANALYSIS + _CLASSED + """
+SELECT station_code, CAST(year(sample_date) AS INTEGER) AS year,
+       max(class_id) AS overall_class_id, 'Classe - Qualité biologique Globale' AS series
+FROM c GROUP BY station_code, year(sample_date)
+"""
+
+# Analysis fact rows with resolved site, unit and class.
+HYDROBIOLOGY_LOAD_SQL = "WITH" + _ANALYSIS + """,
+site AS (SELECT station_code, station_id FROM stations
+         QUALIFY row_number() OVER (PARTITION BY station_code ORDER BY station_id) = 1)
+SELECT site.station_id AS site_id, a.station_code, a.sample_date, a.code_indice, a.code_support,
+       a.result,
+       CAST(CASE a.unite_indice WHEN 'Unité inconnue' THEN 0 WHEN 'n' THEN 214
+            WHEN '‰ vs SMOW' THEN 32 END AS INTEGER) AS unit_id,
+       b.class_id, TRY_CAST(a.code_qualification AS INTEGER) AS qualification
+FROM a LEFT JOIN site ON site.station_code = a.station_code
+LEFT JOIN quality_bands b ON b.valid = 1 AND b.param_code = a.code_indice
+     AND b.lower_bound <= a.result AND a.result < b.upper_bound
+WHERE a.result IS NOT NULL
+"""
+
+# Box-plot statistics per index.
+BOX_STATS_SQL = """
+WITH v AS (SELECT code_indice, resultat_indice AS v FROM (SELECT DISTINCT * FROM bio_results)
+           WHERE resultat_indice IS NOT NULL AND resultat_indice NOT IN (-999, 999)),
+q AS (SELECT code_indice, count(*) AS n, quantile_cont(v, 0.25) AS q1,
+             quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 FROM v GROUP BY 1)
+SELECT q.code_indice, n, q1, median, q3, q3 - q1 AS iqr,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM q JOIN v USING (code_indice) GROUP BY q.code_indice, n, q1, median, q3
+"""
+
+# Membership of the river surveillance network.
+NETWORK_FLAGS_SQL = """
+SELECT station_id, station_code, coalesce(list_contains(networks, '0000000052'), false)
+         AS in_network, CAST(coalesce(len(networks), 0) AS INTEGER) AS n_networks
+FROM stations WHERE station_kind = 'hydrobio'
+"""

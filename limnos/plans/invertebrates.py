@@ -72,3 +72,48 @@ def run_unknown_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_wide_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide_export(Tables(spark, tables_dir).bio_results)
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+_ROWS = """
+d AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(code_station_hydrobio, '[0-9]+')
+              AND length(code_station_hydrobio) < 8
+         THEN lpad(code_station_hydrobio, 8, '0') ELSE code_station_hydrobio END AS station_code,
+    CAST(CASE WHEN regexp_full_match(date_prelevement, '\\d{4}-\\d{1,2}-\\d{1,2}')
+              THEN try_strptime(date_prelevement, '%Y-%m-%d')
+              WHEN regexp_full_match(date_prelevement, '\\d{1,2}/\\d{1,2}/\\d{4}')
+              THEN try_strptime(date_prelevement, '%d/%m/%Y') END AS DATE) AS sample_date
+  FROM (SELECT DISTINCT * FROM bio_results WHERE code_support = '13'))"""
+
+# Known hydrobiology sites after the stored mark, labelled.
+INDEX_LOAD_SQL = "WITH" + _ROWS + """,
+site AS (SELECT station_code, station_id FROM stations WHERE station_kind = 'hydrobio'
+         QUALIFY row_number() OVER (PARTITION BY station_code ORDER BY station_id) = 1)
+SELECT site.station_id, d.station_code, d.sample_date, d.code_operation, d.code_indice,
+       d.code_indice || ' - ' || d.libelle_indice AS series, d.resultat_indice AS result,
+       DATE '2025-01-15' AS load_date
+FROM d JOIN site ON site.station_code = d.station_code
+WHERE d.sample_date > DATE '2019-12-31'
+"""
+
+# Rows of unregistered sites per code.
+UNKNOWN_SITES_SQL = "WITH" + _ROWS + """
+SELECT station_code, count(*) AS n_rows, count(*) FILTER (WHERE sample_date IS NULL)
+         AS n_missing_dates, min(sample_date) AS first_date, max(sample_date) AS last_date
+FROM d WHERE station_code NOT IN (SELECT station_code FROM stations
+                                  WHERE station_kind = 'hydrobio')
+GROUP BY station_code
+"""
+
+# One row per site and date, one column per kept index.
+WIDE_EXPORT_SQL = "WITH" + _ROWS + """
+SELECT station_code, sample_date,
+       max(resultat_indice) FILTER (WHERE code_indice = '7613') AS i_7613,
+       max(resultat_indice) FILTER (WHERE code_indice = '8050') AS i_8050,
+       max(resultat_indice) FILTER (WHERE code_indice = '8054') AS i_8054,
+       max(resultat_indice) FILTER (WHERE code_indice = '8055') AS i_8055
+FROM d WHERE sample_date IS NOT NULL AND code_indice IN ('7613', '8050', '8054', '8055')
+GROUP BY station_code, sample_date
+"""

@@ -142,3 +142,20 @@ def run_site_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_new_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return new_sites(t.lab_results, t.stations)
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+
+# Unknown nitrate sites with new ids after the largest registered id.
+NEW_SITES_SQL = """
+WITH u AS (SELECT station_code, count(*) AS n_results, min(sample_date) AS first_date,
+                  max(sample_date) AS last_date
+           FROM lab_results WHERE param_code = '1340'
+             AND station_code NOT IN (SELECT station_code FROM stations)
+           GROUP BY station_code)
+SELECT CAST((SELECT max(station_id) FROM stations)
+            + row_number() OVER (ORDER BY station_code) AS BIGINT) AS station_id,
+       station_code, 'Site ' || station_code AS label, n_results, first_date, last_date,
+       'lab_results' AS source
+FROM u
+"""

@@ -64,3 +64,14 @@ def run_outside_departements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_request_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_batches(Tables(spark, tables_dir).stations)
+
+
+# Reference SQL (DuckDB): sorted groundwater codes in batches of 200.
+REQUEST_BATCHES_SQL = """
+WITH c AS (SELECT DISTINCT station_code FROM stations WHERE station_kind = 'piezometer'),
+p AS (SELECT station_code, CAST((row_number() OVER (ORDER BY station_code) - 1) // 200 + 1
+                               AS INTEGER) AS batch FROM c)
+SELECT batch, string_agg(station_code, ',' ORDER BY station_code) AS codes,
+       CAST(count(*) AS INTEGER) AS n_codes
+FROM p GROUP BY batch
+"""
