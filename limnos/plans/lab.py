@@ -39,12 +39,17 @@ def dedupe_analyses(lab: DataFrame) -> DataFrame:
                              [F.col("received_at").asc(), F.col("loq").asc_nulls_last()])
 
 
-def conform_standard(kept: DataFrame, run_date: str = "2025-01-15") -> DataFrame:
+def conform_standard(kept: DataFrame, run_date: str = "2025-01-15",
+                     keep_raw: bool = False) -> DataFrame:
     """Fill limits and codes of de-duplicated analyses and conform to the warehouse schema.
 
     A missing sample code is rebuilt from the date as ``<yyyy><MM>m<dd>d`` followed
     by the station code: that is the key format already stored, so it is kept.
+    ``keep_raw`` adds the delivered sample and network codes (``_raw_*``) so
+    later loads can compare delivered keys rather than filled ones.
     """
+    raw = [F.col("sample_code").alias("_raw_sample_code"),
+           F.col("network_code").alias("_raw_network_code")] if keep_raw else []
     sample_key = F.concat(F.date_format("sample_date", "yyyyMM"), F.lit("m"),
                           F.date_format("sample_date", "dd"), F.lit("d"), F.col("station_code"))
     return kept.select(
@@ -58,7 +63,7 @@ def conform_standard(kept: DataFrame, run_date: str = "2025-01-15") -> DataFrame
         F.coalesce(F.col("network_code"), F.lit(NO_NETWORK)).alias("network_code"),
         "network_name", "station_code", "station_label", "support_code", "support_label",
         "medium_code", "fraction_code", "unit_code",
-        F.lit(run_date).cast("date").alias("import_date"))
+        F.lit(run_date).cast("date").alias("import_date"), *raw)
 
 
 def standardize(lab: DataFrame, run_date: str = "2025-01-15") -> DataFrame:
