@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Rows handled at once.  Texts can be very long, so a task holds few of them.
 ROWS_AT_ONCE = 512
@@ -24,7 +25,7 @@ def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], dict[str,
 
     ``function`` returns the columns of ``schema`` by name, as Arrow arrays or lists.
     """
-    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    names = StructType.fromDDL(schema).names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
