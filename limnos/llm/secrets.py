@@ -45,12 +45,12 @@ def labelled_strings(documents: DataFrame, random_strings: int = RANDOM_STRINGS,
                      ordinary_documents: int = ORDINARY_DOCUMENTS) -> DataFrame:
     """``value`` and ``random``: strings to train on.
 
-    Random ones are digests in the alphabets that keys use; ordinary ones are the words of a
-    bounded sample of ``documents`` that hold no known form of secret.
+    Random ones are digests in base 64, which has all characters that keys are made of; ordinary
+    ones are the words of a bounded sample of ``documents`` that hold no known form of secret.
     """
-    digest = F.sha2(F.col("id").cast("string"), 256)
-    drawn = documents.sparkSession.range(random_strings).select(F.explode(F.array(
-        digest, F.upper(digest), F.rtrim(F.lit("="), F.base64(F.unhex(digest))))).alias("value"))
+    digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
+    drawn = documents.sparkSession.range(random_strings).select(
+        F.replace(F.base64(digest), F.lit("="), F.lit("")).alias("value"))
     words = sample_rows(documents.select("doc_id", "text"), ordinary_documents).select(
         F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{3,}"), F.lit(0))).alias("value"))
     ordinary = words.where(~F.col("value").rlike("AKIA[A-Z0-9]{14}|[0-9a-fA-F]{16}"))
@@ -65,7 +65,7 @@ def train_markov(samples: DataFrame) -> np.ndarray:
     """
     pairs = samples.where(F.length("value") > 1).select("random", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("value") - 1), lambda at: F.substring("value", at, F.lit(2)))).alias("pair"))
-    counts = np.full((2, 128, 128), 0.05)
+    counts = np.ones((2, 128, 128))
     for row in pairs.groupBy("random", "pair").count().collect():
         if row["pair"].isascii():
             counts[int(row["random"]), ord(row["pair"][0]), ord(row["pair"][1])] += row["count"]
