@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Unicode white space, including no-break (U+00A0) and narrow no-break (U+202F)
 # spaces that labs type as thousands separators.
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WS = r"(?U)\s+"
 _EDGE_WS = r"(?U)^\s+|\s+$"
 
@@ -34,10 +35,11 @@ def strip_ws(c: Column | str) -> Column:
 def parse_number(c: Column | str) -> Column:
     """Text to double: white space removed, decimal comma read as a point.
 
-    Censored text (``<0,3``), ``N.D.`` or any other unparseable text gives null.
+    Censored text (``<0,3``), ``N.D.`` or any other text that isn't a plain number gives null;
+    that includes what a cast alone would take for one, such as ``5 d`` or ``NaN``.
     """
     cleaned = F.replace(strip_ws(c), F.lit(","), F.lit("."))
-    return cleaned.try_cast("double")
+    return F.when(cleaned.rlike(_NUMBER), cleaned.try_cast("double"))
 
 
 def parse_integer(c: Column | str) -> Column:

@@ -99,7 +99,7 @@ def indicator_series(cells: DataFrame, roll: DataFrame, exp: DataFrame) -> DataF
     n_inv = exp.select(*SITE_KEYS, "season", "max_months").distinct()
     roll_n = _null_safe_join(roll, n_inv, [*SITE_KEYS, "season"])
     annual_stats = {"total": F.col("total_area"),
-                    "mean": F.col("total_area") / F.col("n_months"),
+                    "mean": F.col("mean_area"),
                     "max": F.col("max_area")}
     annual = roll_n.select(*SITE_KEYS, F.explode(F.array(*[
         F.struct(_label(stat, "annuelle").alias("series"), expr.alias("result"))

@@ -39,6 +39,11 @@ def dedupe_analyses(lab: DataFrame) -> DataFrame:
                              [F.col("received_at").asc(), F.col("loq").asc_nulls_last()])
 
 
+def distinct_analyses(lab: DataFrame) -> DataFrame:
+    """The keys of ``dedupe_analyses``, for jobs that use nothing else; needs no sorting."""
+    return lab.filter(F.col("result").isNotNull()).select(*ANALYSIS_KEYS).distinct()
+
+
 def conform_standard(kept: DataFrame, run_date: str = "2025-01-15",
                      keep_raw: bool = False) -> DataFrame:
     """Fill limits and codes of de-duplicated analyses and conform to the warehouse schema.
@@ -46,10 +51,12 @@ def conform_standard(kept: DataFrame, run_date: str = "2025-01-15",
     A missing sample code is rebuilt from the date as ``<yyyy><MM>m<dd>d`` followed
     by the station code: that is the key format already stored, so it is kept.
     ``keep_raw`` adds the delivered sample and network codes (``_raw_*``) so
-    later loads can compare delivered keys rather than filled ones.
+    later loads can compare delivered keys rather than filled ones, and what decides
+    between deliveries of one analysis.
     """
     raw = [F.col("sample_code").alias("_raw_sample_code"),
-           F.col("network_code").alias("_raw_network_code")] if keep_raw else []
+           F.col("network_code").alias("_raw_network_code"),
+           F.col("received_at").alias("_received_at"), F.col("loq").alias("_raw_loq")] if keep_raw else []
     sample_key = F.concat(F.date_format("sample_date", "yyyyMM"), F.lit("m"),
                           F.date_format("sample_date", "dd"), F.lit("d"), F.col("station_code"))
     return kept.select(
@@ -78,7 +85,7 @@ def q90_series(lab: DataFrame, exact: bool = True, accuracy: int = 10_000) -> Da
     form uses Spark's streaming quantile sketch (relative rank error
     ``1 / accuracy``), one bounded-size sketch per group.
     """
-    std = dedupe_analyses(lab).select("station_code", "param_code",
+    std = distinct_analyses(lab).select("station_code", "param_code",
                                       F.year("sample_date").alias("year"), "result")
     keys = ["station_code", "param_code", "year"]
     if exact:
@@ -118,17 +125,25 @@ def value_histogram(lab: DataFrame, bins: int = 30) -> DataFrame:
     return histogram(v, ["param_code", "year"], "result", bins)
 
 
-def distinct_samples_approx(lab: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct samples per network and year (HyperLogLog++ sketch).
+def distinct_samples_approx(lab: DataFrame, rsd: float = 0.01, exact_below: int = 120) -> DataFrame:
+    """Distinct samples per network and year: approximate for many, exact for few.
 
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps the error far
-    inside 5% while each group's sketch stays a few kilobytes.  HLL++ switches to
-    exact sparse counting for small groups.
+    ``rsd`` is the relative standard deviation of the HyperLogLog++ sketch; 0.01 keeps the error far
+    inside 5% while each group's sketch stays a few kilobytes.  Sketches are not exact for small
+    groups, so those estimated below ``exact_below`` are counted exactly.
     """
-    v = lab.filter(F.col("sample_code").isNotNull())
-    return v.groupBy("network_code", F.year("sample_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("sample_code", rsd).alias("n_samples_approx"))
+    v = lab.filter(F.col("sample_code").isNotNull()).select(
+        "network_code", F.year("sample_date").alias("year"), "sample_code")
+    groups = v.groupBy("network_code", "year").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("sample_code", rsd).alias("_estimate"))
+    few = groups.filter(F.col("_estimate") < exact_below).select(
+        F.col("network_code").alias("_network"), F.col("year").alias("_year"))
+    same = F.col("network_code").eqNullSafe(F.col("_network")) & F.col("year").eqNullSafe(F.col("_year"))
+    counted = v.join(few, same, "left_semi").groupBy(
+        F.col("network_code").alias("_network"), F.col("year").alias("_year")).agg(
+        F.count_distinct("sample_code").alias("_exact"))
+    return groups.join(counted, same, "left").select(
+        "network_code", "year", "n_rows", F.coalesce("_exact", "_estimate").alias("n_samples_approx"))
 
 
 def write_by_year(std: DataFrame, target: str) -> None:
