@@ -70,7 +70,8 @@ class Seeds:
             own = sequence_hashes(words, size)
             at = np.flatnonzero(self.near[own & np.uint64(len(self.near) - 1)])
             if len(at):
-                at = at[np.isin(own[at], self.grams)]
+                place = np.minimum(np.searchsorted(self.grams, own[at]), len(self.grams) - 1)
+                at = at[self.grams[place] == own[at]]
                 places.append(at)
                 grams.append(own[at])
         return np.concatenate(places), np.concatenate(grams)
