@@ -36,7 +36,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 SHORT_WORD = 64
 NO_MERGE = np.int32(2**31 - 1)
 #: Encoded words that a task remembers before it starts anew; most words repeat soon.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 #: Characters that Python's ``str.split`` takes for white space and Unicode does not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")

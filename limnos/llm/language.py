@@ -26,7 +26,7 @@ DOCUMENTS_PER_LANGUAGE = 1500
 #: Rarer words and n-grams are left out of the model, which bounds its size.
 LEAST_COUNT = 3
 UNKNOWN = "und"
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 
 class LanguageModel:
