@@ -26,56 +26,75 @@ DOCUMENTS_PER_LANGUAGE = 1500
 #: Rarer words and n-grams are left out of the model, which bounds its size.
 LEAST_COUNT = 3
 UNKNOWN = "und"
-REMEMBERED_WORDS = 150_000
+#: Scored parts of texts between white space that a task remembers; most of them repeat soon.
+REMEMBERED_PARTS = 150_000
+PARTS_AT_ONCE = 10_000
 
 
 class LanguageModel:
-    """Per-language log frequencies of words and character n-grams."""
+    """Per-language log frequencies of words and character n-grams.
+
+    A row of scores has a number for each language and, last, how many words it stands for.
+    """
 
     def __init__(self, languages: list[str], words: dict[str, list[int]], grams: dict[str, list[int]]):
         self.languages = languages
-        self.words = self._logs(words)
-        self.grams = self._logs(grams)
-        self.nothing = np.zeros(len(languages))
+        self.words = self._rows(words, 1, 1)
+        # n-grams overlap, so together they count as much as one of them for each LONGEST_GRAM
+        self.grams = self._rows(grams, 1 / LONGEST_GRAM, 0)
+        self.nothing = np.zeros(len(languages) + 1).tobytes()
+        self.word = np.array([0.0] * len(languages) + [1]).tobytes()
         self.remembered: dict[str, bytes] = {}
 
     @staticmethod
-    def _logs(counts: dict[str, list[int]]) -> dict[str, np.ndarray]:
+    def _rows(counts: dict[str, list[int]], weight: float, words: int) -> dict[str, bytes]:
         if not counts:
             return {}
         table = np.array([*counts.values()], float) + 0.1
-        return dict(zip(counts, np.log(table / table.sum(axis=0))))
+        rows = np.insert(weight * np.log(table / table.sum(axis=0)), table.shape[1], words, axis=1)
+        return {part: row.tobytes() for part, row in zip(counts, rows)}
 
-    def word_score(self, word: str) -> np.ndarray:
-        """Log frequency of ``word`` in each language, up to a constant."""
+    def word_rows(self, word: str) -> list[bytes]:
+        """Rows whose sum is the score of ``word``: its own, or those of its n-grams."""
         if (known := self.words.get(word)) is not None:
-            return known
-        found, grams = [], self.grams
-        padded = f" {word} "
+            return [known]
+        found, known, padded = [self.word], self.grams.get, f" {word} "
         for at in range(len(padded)):
-            for size in range(min(LONGEST_GRAM, len(padded) - at), 0, -1):
-                if (known := grams.get(padded[at : at + size])) is not None:
-                    found.append(known)
+            for end in range(min(at + LONGEST_GRAM, len(padded)), at, -1):
+                if (row := known(padded[at:end])) is not None:
+                    found.append(row)
                     break
-        # n-grams overlap, so together they count as much as one of them for each LONGEST_GRAM
-        return sum(found) / LONGEST_GRAM if found else self.nothing
+        return found
+
+    def _remember(self, parts: list[str]) -> None:
+        """Score ``parts`` of lower-cased texts, which hold no white space."""
+        rows, starts = [], []
+        for part in parts:
+            starts.append(len(rows))
+            rows.append(self.nothing)
+            for word in WORD.findall(part):
+                rows += self.word_rows(word)
+        width = len(self.nothing)
+        sums = np.add.reduceat(np.frombuffer(b"".join(rows)).reshape(len(rows), -1), starts).tobytes()
+        for k, part in enumerate(parts):
+            self.remembered[part] = sums[k * width : (k + 1) * width]
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """Language and its probability for each text; ``und`` and 0 without letters."""
-        words = [WORD.findall(text.lower()) for text in texts]
-        if len(self.remembered) > REMEMBERED_WORDS:
+        # without the commonest marks most parts are single words, which repeat more often
+        split = [text.lower().replace(",", " ").replace(".", " ").split() for text in texts]
+        if len(self.remembered) > REMEMBERED_PARTS:
             self.remembered = {}
-        known = self.remembered
-        for word in set(chain.from_iterable(words)):
-            if word not in known:
-                known[word] = self.word_score(word).tobytes()
-        return [self._best(b"".join(map(known.__getitem__, own))) for own in words]
-
-    def _best(self, scores: bytes) -> tuple[str, float]:
-        if not scores or not self.languages:
+        new = list(set(chain.from_iterable(split)).difference(self.remembered))
+        for start in range(0, len(new), PARTS_AT_ONCE):
+            self._remember(new[start : start + PARTS_AT_ONCE])
+        return [self._best(b"".join(map(self.remembered.__getitem__, parts))) for parts in split]
+
+    def _best(self, rows: bytes) -> tuple[str, float]:
+        total = np.frombuffer(rows).reshape(-1, len(self.languages) + 1).sum(axis=0)
+        if not total[-1] or not self.languages:
             return UNKNOWN, 0.0
-        total = np.frombuffer(scores).reshape(-1, len(self.languages)).sum(axis=0)
-        chances = np.exp(total - total.max())
+        chances = np.exp(total[:-1] - total[:-1].max())
         best = int(chances.argmax())
         return self.languages[best], float(chances[best] / chances.sum())
 
