@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts that the ids of one value are ranked in.
+SLICES = 64
+
 
 def sample_rows(frame: DataFrame, rows: int, by: str | None = None) -> DataFrame:
     """About ``rows`` rows of ``frame``, or as many for each value of ``by``.
@@ -18,6 +21,9 @@ def sample_rows(frame: DataFrame, rows: int, by: str | None = None) -> DataFrame
     if by is None:
         ids = ids.select("doc_id").orderBy(order, "doc_id").limit(rows)
     else:
-        rank = F.row_number().over(Window.partitionBy(by).orderBy(order, "doc_id"))
-        ids = ids.select("doc_id", by).withColumn("_rank", rank).where(F.col("_rank") <= rows)
+        # ranked in slices first, so that no task meets all ids of a common value
+        ids = ids.select("doc_id", by, F.pmod(order, F.lit(SLICES)).alias("_slice"))
+        for group in ((by, "_slice"), (by,)):
+            rank = F.row_number().over(Window.partitionBy(*group).orderBy(order, "doc_id"))
+            ids = ids.withColumn("_rank", rank).where(F.col("_rank") <= rows)
     return frame.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id", "left_semi")
