@@ -146,12 +146,6 @@ def distinct_samples_approx(lab: DataFrame, rsd: float = 0.01, exact_below: int
         "network_code", "year", "n_rows", F.coalesce("_exact", "_estimate").alias("n_samples_approx"))
 
 
-def write_by_year(std: DataFrame, target: str) -> None:
-    """Write one partition per year, replacing only the years present in ``std``."""
-    (std.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(target))
-
-
 # Jobs over a folder of delivered tables.
 
 def run_standardize(spark: SparkSession, tables_dir: str, run_date: str = "2025-01-15") -> DataFrame:

@@ -45,14 +45,15 @@ def build_session(master: str | None = None, app_name: str = "limnos",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints, streaming state and stored steps.
 
-    Jobs that cut lineage or keep streaming state write below it, so it must be a
-    folder every executor can reach (HDFS, object store).  It is read from the
-    session and never invented here.
+    ``spark.checkpoint.dir`` names it; it must be a folder that every executor can reach.  Where it is
+    unset, a folder in the session's warehouse is taken and set for the session's checkpoints.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not value:
-        raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder for "
-                         "checkpoints and streaming state")
+        value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(value)
     return value
