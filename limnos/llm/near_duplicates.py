@@ -28,6 +28,7 @@ from limnos.llm.batches import map_batches, small_batches
 from limnos.llm.components import connected_components
 from limnos.llm.metric_join import link_within
 from limnos.llm.shingles import WordHashes, sequence_hashes, split_words
+from limnos.session import checkpoint_dir
 from limnos.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -175,6 +176,7 @@ def link_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     that links lead to.  Null and empty texts have no shingles and no links.  Repeated rows are kept
     and linked; other columns are not read.
     """
+    checkpoint_dir(documents.sparkSession)  # sets one where the session has none
     radius = 1 - similarity / 100
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     described = _describe(texts, shingle_words, similarity).checkpoint()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from limnos.llm.batches import map_batches
 from limnos.llm.samples import sample_rows
+from limnos.session import checkpoint_dir
 from limnos.sources.tables import read_table
 
 #: Labelled documents that the classifier is fitted on.
@@ -110,6 +111,7 @@ def score_documents(documents: DataFrame, labelled: DataFrame, least_score: floa
     and ``quality``.  Null hosts and paths are sites like others; a null text is an empty one, and
     repeated rows are kept.
     """
+    checkpoint_dir(documents.sparkSession)  # sets one where the session has none
     # written once, so that no text is read again for the sites
     scored = classify(documents, fit_classifier(labelled)).checkpoint()
     sites = site_posteriors(scored).withColumnsRenamed({"host": "_host", "path": "_path"})
