@@ -1,26 +1,40 @@
-"""Delimited file deliveries: semicolon files with a header, an optional banner line
+"""Delimited file deliveries: semicolon files with a header, optional banner lines
 before it, a byte-order mark, padded cells, and headers that drift between files.
 
-Every value is read as text so zero-padded codes keep their zeros.  Files are
-decoded on executors, one task per file (``wholetext``); only each file's header
-line reaches the driver, to bind files by column name.
+Every value is read as text so zero-padded codes keep their zeros.  Spark splits large
+files between tasks; only the first lines of each file reach the driver, to bind files
+by column name.  A cell can't hold a line break.
 """
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BOM = "﻿"
+BOM = "\ufeff"
+
+
+def _first_lines(spark: SparkSession, path: str, count: int, encoding: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, encoding))
+    try:
+        return [(reader.readLine() or "").removeprefix(BOM) for _ in range(count)]
+    finally:
+        reader.close()
 
 
 def _lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
-    files = spark.read.option("encoding", encoding).text(list(paths), wholetext=True)
-    files = files.withColumn("_file", F.input_file_name())
-    return files.select("_file", F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"),
-                                                      "\n")).alias("_line", "_text"))
+    """Lines that aren't empty, and whether each lies in the first block of its file."""
+    whole_line = {"sep": "\x01", "quote": "", "escape": "", "maxCharsPerColumn": -1}
+    lines = spark.read.schema("line string").options(encoding=encoding, **whole_line).csv(list(paths))
+    return lines.select(F.regexp_replace("line", "^" + BOM, "").alias("line"),
+                        (F.col("_metadata.file_block_start") == 0).alias("in_first_block")).where("line <> ''")
 
 
 def read_delimited_many(spark: SparkSession, paths: Sequence[str], sep: str = ";",
@@ -28,25 +42,24 @@ def read_delimited_many(spark: SparkSession, paths: Sequence[str], sep: str = ";
                         encoding: str = "UTF-8") -> DataFrame:
     """Read delimited files, skip ``banner_lines`` per file, bind them by column name.
 
-    Columns missing from a file are null; cells are trimmed when ``trim``.
+    Columns missing from a file are null; cells are trimmed when ``trim``.  A line of the
+    first block that repeats the header or a banner line is no row either.
     """
-    lines = _lines(spark, paths, encoding).filter(F.col("_line") >= banner_lines)
-    lines = lines.withColumn("_text", F.regexp_replace("_text", "^" + BOM, ""))
-    headers = {r["_file"]: r["_text"] for r in
-               lines.filter(F.col("_line") == banner_lines).select("_file", "_text").collect()}
-    body = lines.filter((F.col("_line") > banner_lines) & (F.length("_text") > 0))
+    files, tops = defaultdict(list), defaultdict(set)
+    for path in paths:
+        *banner, header = _first_lines(spark, path, banner_lines + 1, encoding)
+        files[header].append(path)
+        tops[header].update(banner, [header])
     out = None
-    for header in sorted(set(headers.values())):
-        names = [h.strip().strip('"') for h in header.split(sep)]
-        files = [f for f, h in headers.items() if h == header]
+    for header in sorted(files):
+        names = [name.strip() for name in next(csv.reader([header], delimiter=sep))]
         schema = ", ".join(f"`_c{i}` string" for i in range(len(names)))
-        part = body.filter(F.col("_file").isin(files)).select(
-            F.from_csv("_text", schema, {"sep": sep}).alias("_r"))
-        cols = []
-        for i, n in enumerate(names):
-            c = F.col(f"_r._c{i}")
-            cols.append((F.regexp_replace(c, r"(?U)^\s+|\s+$", "") if trim else c).alias(n))
-        part = part.select(*cols)
+        rows = _lines(spark, files[header], encoding).where(
+            ~(F.col("in_first_block") & F.col("line").isin(list(tops[header]))))
+        cells = rows.select(F.from_csv("line", schema, {"sep": sep}).alias("_r"))
+        part = cells.select(*[
+            (F.regexp_replace(cell, r"(?U)^\s+|\s+$", "") if trim else cell).alias(name)
+            for name, cell in ((name, F.col(f"_r._c{i}")) for i, name in enumerate(names))])
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
@@ -65,5 +78,3 @@ def select_delivery(spark: SparkSession, folder: str, pattern: str) -> str:
         raise ValueError(f"expected one delivery matching {pattern!r} in {folder}, "
                          f"found {len(found) if len(found) < 2 else 'several'}")
     return found[0]
-
-
