@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from limnos.llm.batches import map_batches
 from limnos.llm.bpe import WordBpe, vocabulary_path
+from limnos.session import checkpoint_dir
 from limnos.sources.tables import read_table
 
 #: Lengths that one task sums together; the sums of whole blocks are few.
@@ -50,6 +51,9 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     that length and above, each step down takes as many tokens away.  An empty histogram
     gives no rows.
     """
+    # read twice below: written once, so that texts are encoded once
+    checkpoint_dir(histogram.sparkSession)
+    histogram = histogram.checkpoint()
     tokens = F.col("length") * F.col("n_docs")
     rows = histogram.select(F.floor(F.col("length") / BLOCK).alias("block"), "length", "n_docs",
                             tokens.alias("n_tokens"))
