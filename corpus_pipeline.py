@@ -18,6 +18,9 @@ from limnos.sources.tables import read_table
 
 #: Documents whose language is less sure go.
 LEAST_LANGUAGE_SCORE = 0.5
+#: Documents are near duplicates where they share so many percent of their runs of so many words.
+DUPLICATE_WORDS = 5
+DUPLICATE_SIMILARITY = 80
 
 
 def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,7 +33,7 @@ def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -
 
 def one_of_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.link_near_duplicates(documents)
+    groups = near_duplicates.link_near_duplicates(documents, shingle_words=DUPLICATE_WORDS, similarity=DUPLICATE_SIMILARITY)
     others = groups.where("doc_id <> component_id").select("doc_id")
     return documents.join(others, "doc_id", "left_anti").select(documents.columns)
 
