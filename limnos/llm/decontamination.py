@@ -1,26 +1,27 @@
 """Training documents that hold test items, also paraphrased or edited.
 
-The rarest word n-grams of each test item, by their count over all documents, are its seeds.  A
-document that holds a seed is aligned with the item around that place (Smith-Waterman over
-words), and the share of the item that the alignment covers is the score.
+All word n-grams of a test item are its seeds, since edits may leave any of them.  A document that
+holds a seed is aligned with the item around that place (Smith-Waterman over words), and the share
+of the item that the alignment covers is the score.  Places around which too few of the item's
+words stand to reach the least score are passed over; that loses no match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnos.llm.batches import map_batches, small_batches
+from limnos.llm.batches import map_batches
 from limnos.llm.shingles import WordHashes, sequence_hashes, split_words
 from limnos.sources.tables import read_table
 
-SEED_WORDS = 3
-#: Share of an item's n-grams, rarest first, that are its seeds.
-SEED_SHARE = 0.5
+#: Words of a seed.  Two stay side by side in every copy worth half of its item, unless the copy has
+#: a further word put in after nearly each one.
+SEED_WORDS = 2
 #: Least share of an item's words that an alignment must be worth.
 LEAST_SCORE = 0.5
 #: Items that a task holds at once; more are handled in turns, each over all documents.
@@ -50,64 +51,77 @@ class Seeds:
         hashes = WordHashes()
         self.items = [(item, hashes.of(split_words(text))) for item, text in items]
         self.items = [(item, words) for item, words in self.items if len(words)]
-        grams = [sequence_hashes(words, min(SEED_WORDS, len(words))) for _, words in self.items]
-        sizes = [min(SEED_WORDS, len(words)) for _, words in self.items]
-        self.sizes = sorted(set(sizes))
+        grams = [np.unique(sequence_hashes(words, min(SEED_WORDS, len(words)))) for _, words in self.items]
+        self.sizes = sorted({min(SEED_WORDS, len(words)) for _, words in self.items})
         self.grams = np.concatenate([np.empty(0, np.uint64), *grams])
         self.owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        self._index()
-
-    def _index(self) -> None:
         order = np.argsort(self.grams, kind="stable")
         self.grams, self.owners = self.grams[order], self.owners[order]
         self.near = np.zeros(1 << 20, bool)  # quickly tells most other n-grams apart
         self.near[self.grams & np.uint64(len(self.near) - 1)] = True
+        self.known, codes = np.unique(np.concatenate([np.empty(0, np.uint64), *(words for _, words in self.items)]),
+                                      return_inverse=True)
+        self.codes = np.split(codes, np.cumsum([len(words) for _, words in self.items])[:-1])
 
     def found(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place and hash of each n-gram in ``words`` that an item holds too."""
-        places, grams = [np.empty(0, int)], [np.empty(0, np.uint64)]
+        """Items that share an n-gram with ``words``, in order, and the places of these n-grams."""
+        places, owners = [np.empty(0, int)], [np.empty(0, int)]
         for size in self.sizes:
             own = sequence_hashes(words, size)
             at = np.flatnonzero(self.near[own & np.uint64(len(self.near) - 1)])
-            if len(at):
-                place = np.minimum(np.searchsorted(self.grams, own[at]), len(self.grams) - 1)
-                at = at[self.grams[place] == own[at]]
-                places.append(at)
-                grams.append(own[at])
-        return np.concatenate(places), np.concatenate(grams)
-
-    def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Keep the share of each item's n-grams that fewest documents hold."""
-        count = np.array([counts.get(g, 0) for g in self.grams.astype(np.int64).tolist()], np.int64)
-        order = np.lexsort((self.grams, count, self.owners))
-        first = np.searchsorted(self.owners[order], np.arange(len(self.items)))
-        rank = np.arange(len(order)) - first[self.owners[order]]
-        kept = order[rank < np.ceil(SEED_SHARE * np.bincount(self.owners, minlength=len(self.items)))[self.owners[order]]]
-        self.grams, self.owners = self.grams[kept], self.owners[kept]
-        self._index()
+            low = np.searchsorted(self.grams, own[at])
+            counts = np.searchsorted(self.grams, own[at], "right") - low
+            places.append(np.repeat(at, counts))
+            owners.append(self.owners[np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)])
+        place, owner = np.concatenate(places), np.concatenate(owners)
+        order = np.lexsort((place, owner))
+        return owner[order], place[order]
 
     def matches(self, words: np.ndarray, least_score: float) -> Iterator[tuple[int, float, int]]:
         """Items that ``words`` holds, each with its score and the word after its best alignment."""
-        places, grams = self.found(words)
-        if not len(places):
+        owners, places = self.found(words)
+        if not len(owners):
             return
-        low, high = np.searchsorted(self.grams, grams), np.searchsorted(self.grams, grams, "right")
-        by_item: dict[int, list[int]] = {}
-        for place, a, b in zip(places.tolist(), low.tolist(), high.tolist()):
-            for owner in self.owners[a:b].tolist():
-                by_item.setdefault(owner, []).append(place)
-        for owner, starts in by_item.items():
-            item, own = self.items[owner]
-            best, end, reach, done = 0.0, 0, 2 * len(own), -1
-            for place in sorted(starts):
-                if place <= done:
-                    continue  # the last alignment has covered this seed
-                start, done = max(0, place - reach), place + reach // 2
-                score, stop = align(own, words[start : done + reach])
+        at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
+        codes = np.where(self.known[at] == words, at, len(self.known))
+        held = np.zeros(len(self.known) + 1, bool)
+        held[codes] = True
+        held[-1] = False
+        starts = [0, *(np.flatnonzero(owners[1:] != owners[:-1]) + 1).tolist(), len(owners)]
+        for first, after in zip(starts, starts[1:]):
+            owner = owners[first]
+            own = self.codes[owner]
+            least = least_score * len(own)
+            # an alignment is worth at most the item's words that the document holds
+            if np.count_nonzero(held[own]) >= least:
+                score, end = self._best(owner, places[first:after], words, codes, least)
+                if score >= least:
+                    yield self.items[owner][0], score / len(own), end
+
+    def _best(self, owner: int, seeds: np.ndarray, words: np.ndarray, codes: np.ndarray,
+              least: float) -> tuple[float, int]:
+        """Score and end of the best alignment of an item around ``seeds``; 0 if none can reach ``least``."""
+        own = self.codes[owner]
+        within = np.zeros(len(self.known) + 1, bool)
+        within[own] = True
+        before = np.zeros(len(words) + 1, int)
+        np.cumsum(within[codes], out=before[1:])
+        best, end, reach, done = 0.0, 0, 3 * len(own) - int(2 * least), -1
+        around = before[np.minimum(seeds + reach, len(words))] - before[np.maximum(seeds - reach, 0)]
+        for place in seeds[around >= least].tolist():
+            if place <= done:
+                continue  # the last alignment has covered this seed
+            start, done = max(0, place - reach), place + reach // 2
+            within[own] = False
+            within[codes[start : done + reach]] = True
+            within[-1] = False
+            possible = np.count_nonzero(within[own])
+            within[codes[start : done + reach]] = False
+            if possible >= max(least, best):
+                score, stop = align(self.items[owner][1], words[start : done + reach])
                 if score > best:
                     best, end = score, start + stop
-            if best >= least_score * len(own):
-                yield item, best / len(own), end
+        return best, end
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE,
@@ -125,7 +139,6 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, least_score:
     for turn in range(turns):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn) if turns > 1 else items
         seeds = Seeds([(row["item_id"], row["text"]) for row in own.collect()])
-        seeds.keep_rarest(_document_counts(texts, spark.sparkContext.broadcast(seeds)))
         parts.append(_aligned(texts, spark.sparkContext.broadcast(seeds), least_score))
     if not parts:
         return spark.createDataFrame([], "doc_id long, item_id long, score double, end_word long")
@@ -135,21 +148,6 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, least_score:
     return whole
 
 
-def _document_counts(texts: DataFrame, shared: object) -> dict[int, int]:
-    """Number of documents with each of the items' n-grams, over all documents."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, hashes = shared.value, WordHashes()
-        for batch in small_batches(batches):
-            found = [np.unique(seeds.found(hashes.of(split_words(text)))[1])
-                     for text in batch.column("text").to_pylist()]
-            grams, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(counts.astype(np.int64))],
-                                             names=["gram", "n"])
-
-    counts = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {row["gram"]: row["n"] for row in counts.collect()}
-
-
 def _aligned(texts: DataFrame, shared: object, least_score: float) -> DataFrame:
     hashes = WordHashes()
 
