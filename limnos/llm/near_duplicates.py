@@ -12,6 +12,8 @@ close documents at all:
    It is a metric too and never larger than the Jaccard distance, so no link is lost.
 4. What hangs together so far is a region of close documents.  It is joined by the Jaccard distance
    itself, with documents as pivots and triangle-inequality windows between them (``metric_join``).
+   Large regions are joined in parts that share some pivots.  Most close documents then hang together
+   already; only those outside the largest group are compared with the other parts.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnos.llm.batches import map_batches, small_batches
@@ -38,6 +40,10 @@ SIMILARITY = 90
 COUNTED_BITS = 16
 BINS = 128
 FULL = 255
+#: Documents of a region that are joined in one task; larger regions are divided.
+REGION_ROWS = 2000
+#: Documents of a divided region that all its parts have in common.
+SHARED_PIVOTS = 32
 
 
 def shingle_set(words: list[bytes], hashes: WordHashes, size: int) -> np.ndarray:
@@ -144,7 +150,7 @@ def _and_end(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
 
 
 def _join_sets(close: DataFrame, size: int, radius: float) -> DataFrame:
-    """``rep`` and ``component`` of documents, joined by Jaccard distance within each ``region``."""
+    """``rep`` and ``component`` of documents, joined by Jaccard distance within each region, part and turn."""
     def join(region: pa.Table) -> pa.Table:
         order = np.argsort(region.column("rep").to_numpy())
         rep, texts, hashes = region.column("rep").to_numpy()[order], region.column("text"), WordHashes()
@@ -163,11 +169,45 @@ def _join_sets(close: DataFrame, size: int, radius: float) -> DataFrame:
 
         return pa.table({"rep": rep, "component": rep[link_within(len(rep), distances, radius)]})
 
-    return close.groupBy("region").applyInArrow(join, "rep long, component long")
+    return close.groupBy("region", "part", "turn").applyInArrow(join, "rep long, component long")
+
+
+def _join_regions(texts: DataFrame, close: DataFrame, size: int, radius: float, region_rows: int) -> DataFrame:
+    """``rep`` and ``component`` of the documents in ``close``, whatever the size of their regions."""
+    def join(members: DataFrame) -> DataFrame:
+        return _join_sets(members.distinct().join(texts, "rep"), size, radius)
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    sizes = close.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > region_rows).checkpoint()
+    none = F.lit(0).cast("long")
+    small = join(close.join(sizes, "region", "left_anti").select("region", "rep", none.alias("part"), none.alias("turn")))
+    if sizes.isEmpty():
+        return small
+    large = (close.join(sizes, "region").withColumn("parts", F.ceil(F.col("n") / region_rows))
+             .withColumn("part", F.pmod(F.xxhash64("rep"), "parts")).checkpoint())
+    pivots = large.where(F.pmod(F.xxhash64("rep", F.lit("pivot")), "n") < SHARED_PIVOTS)
+    first = join(large.select("region", "rep", "part", none.alias("turn")).union(
+        pivots.select("region", "rep", each("parts"), none))).checkpoint()
+    edges = first.select(F.col("rep").alias("a"), F.col("component").alias("b"))
+    grouped = large.join(connected_components(edges).withColumnRenamed("node", "rep"), "rep", "left").withColumn(
+        "component", F.coalesce("component", "rep"))
+    largest = (grouped.groupBy("region", "component").agg(F.count(F.lit(1)).alias("held"))
+               .groupBy("region").agg(F.max_by("component", F.struct("held", "component")).alias("largest")))
+    others = grouped.join(largest, "region").where("component <> largest").select("region", "rep", "parts").checkpoint()
+    turns = others.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / region_rows).alias("turns"))
+    # every other document meets every part once, as many at a time as a part has
+    second = join(
+        others.join(turns, "region").select("region", "rep", each("parts").alias("part"),
+                                            F.pmod(F.xxhash64("rep", F.lit("turn")), "turns").alias("turn"))
+        .union(large.join(turns, "region").select("region", "rep", "part", each("turns"))))
+    united = connected_components(edges.union(second.select("rep", "component"))).withColumnRenamed("node", "rep")
+    return small.union(large.select("rep").join(united, "rep", "left").select("rep", F.coalesce("component", "rep")))
 
 
 def link_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                         similarity: int = SIMILARITY) -> DataFrame:
+                         similarity: int = SIMILARITY, region_rows: int = REGION_ROWS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``documents``.
 
     Words are lower-cased (A-Z) and stand between ASCII white space; a text with fewer words than
@@ -189,9 +229,10 @@ def link_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     regions = anchors.join(shared, "anchor").join(anchored.select("rep", "bins"), "rep")
     close = connected_components(_link_regions(regions, radius)).select(
-        F.col("node").alias("doc_id"), F.col("component").alias("region"))
-    linked = _join_sets(texts.join(close, "doc_id").dropDuplicates(["doc_id"])
-                        .select(F.col("doc_id").alias("rep"), "text", "region"), shingle_words, radius)
+        F.col("node").alias("rep"), F.col("component").alias("region"))
+    single = (texts.join(close.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+              .select(F.col("doc_id").alias("rep"), "text"))
+    linked = _join_regions(single, close, shingle_words, radius, region_rows)
     groups = classes.join(linked, "rep", "left").select("identity", F.coalesce("component", "rep").alias("component"))
     return described.join(groups, "identity", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from limnos.llm import near_duplicates
 from limnos.llm.components import connected_components
 from limnos.llm.metric_join import link_within
 from limnos.llm.near_duplicates import link_near_duplicates
@@ -44,6 +45,32 @@ def test_links_equal_those_of_all_pairs(spark):
     assert link_near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_large_regions_are_joined_in_parts(spark, monkeypatch):
+    # a chain of made-up copies: each has one word changed, and every six the common text changes by one
+    texts, base = [], [f"w{k}" for k in range(200)]
+    for k in range(60):
+        if k % 6 == 0:
+            base[k * 3] = f"new{k}"
+        texts.append(" ".join(base[: k * 3 + 9] + [f"edit{k}"] + base[k * 3 + 10 :]))
+    sets = [{tuple(words[k : k + 3]) for k in range(len(words) - 2)} for words in map(str.split, texts)]
+    linked = lambda a, b: 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])
+    assert not linked(0, 59)
+
+    join_sets, largest = near_duplicates._join_sets, []
+
+    def measured(close, size, radius):
+        counts = close.groupBy("region", "part", "turn").count().collect()
+        largest.append(max((row["count"] for row in counts), default=0))
+        return join_sets(close, size, radius)
+
+    monkeypatch.setattr(near_duplicates, "_join_sets", measured)
+    monkeypatch.setattr(near_duplicates, "SHARED_PIVOTS", 2)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(link_near_duplicates(documents, region_rows=12).collect())
+    assert [row["component_id"] for row in rows] == components(len(texts), linked)
+    assert 12 < max(largest) <= 45, largest
+
+
 def test_repeated_and_null_ids(spark):
     text = " ".join(f"w{k}" for k in range(30))
     rows = [(5, text), (5, text), (3, text), (None, text), (None, None)]
