@@ -8,15 +8,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-#: Rows handled at once.  Texts can be very long, so a task holds few of them.
+#: Rows handled at once.
 ROWS_AT_ONCE = 512
+#: Bytes of texts handled at once.  A single longer text still comes whole.
+BYTES_AT_ONCE = 4 << 20
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``ROWS_AT_ONCE``."""
+    """The same rows in batches of at most ``ROWS_AT_ONCE``, and of few rows where texts are long."""
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(start, ROWS_AT_ONCE)
+        start = 0
+        while start < batch.num_rows:
+            size = min(ROWS_AT_ONCE, batch.num_rows - start)
+            while size > 1 and batch.slice(start, size).nbytes > BYTES_AT_ONCE:
+                size = -(-size // 2)
+            yield batch.slice(start, size)
+            start += size
 
 
 def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], dict[str, object]],
