@@ -32,13 +32,15 @@ from limnos.sources.tables import read_table
 LENGTH = 200
 #: Bytes that an anchor's hash is taken over.
 ANCHOR_BYTES = 64
-#: Bytes of text handled at once; longer texts are cut into overlapping stretches.
-STRETCH = 1 << 20
-#: Pieces that one part of a bucket holds.
+#: Bytes of text hashed at once, few enough for a processor's cache; longer texts are cut into overlapping stretches.
+STRETCH = 1 << 16
+#: Pieces that one part of a bucket holds, and how many are compared at once where parts are smaller.
 BUCKET_ROWS = 20_000
+PIECES_AT_ONCE = 3000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 22) - 1)
+_PART = 0x2545F4914F6CDD1D
 
 
 def window_hashes(text: np.ndarray, size: int) -> np.ndarray:
@@ -153,12 +155,10 @@ def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     held: list[pa.RecordBatch] = []
     rows = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in small_batches(batches):
         held.append(batch)
         rows += batch.num_rows
-        if rows < BUCKET_ROWS:
+        if rows < PIECES_AT_ONCE:
             continue
         whole = pa.Table.from_batches(held)
         key, part = whole.column("key").to_numpy(), whole.column("part").to_numpy()
@@ -179,9 +179,10 @@ def _settled(rows: pa.Table) -> pa.RecordBatch:
     row = np.repeat(np.arange(len(pieces)), begun)
     place = np.arange(len(row)) - np.repeat(np.cumsum(begun) - begun, begun)
     grams = window_hashes(text, LENGTH)[starts[row] + place].view(np.int64)
-    part = rows.column("part").to_numpy()[row]
-    order = np.lexsort((part, grams))
-    same = np.r_[False, (grams[order][1:] == grams[order][:-1]) & (part[order][1:] == part[order][:-1])]
+    # equal beginnings in different parts of a bucket are kept apart here
+    apart = grams + rows.column("part").to_numpy()[row] * _PART
+    order = np.argsort(apart)
+    same = np.r_[False, np.diff(apart[order]) == 0]
     twice = np.empty(len(row), bool)
     twice[order] = same | np.r_[same[1:], False]
     first = np.flatnonzero(twice & ~np.r_[False, twice[:-1] & (row[1:] == row[:-1])])
@@ -233,8 +234,8 @@ def find_repeats(documents: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFr
     texts = plain.groupBy(*name).agg(F.min("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies"))
 
     anchors = _anchor_rows(texts)
-    common = anchors.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / bucket_rows).alias("parts"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    listed = (anchors.join(common.select("key", "parts"), "key")
+    listed = (anchors.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
+              .withColumn("parts", F.ceil(F.col("n") / bucket_rows))
               .withColumn("part", F.pmod(F.xxhash64("doc", "place"), "parts"))
               .groupBy(*name).agg(F.collect_list(F.struct("place", "part", "parts")).alias("anchors")))
     pieces = _pieces(texts.join(listed, name).select(*texts.columns, "anchors"))
