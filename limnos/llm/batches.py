@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 #: Rows handled at once.
 ROWS_AT_ONCE = 512
 #: Bytes of texts handled at once.  A single longer text still comes whole.
 BYTES_AT_ONCE = 4 << 20
+#: Rows that Spark hands to Python at once, held on both sides; its own default is meant for short rows.
+ROWS_SENT = "1000"
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,12 +28,20 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             start += size
 
 
+def send_few_rows(spark: SparkSession) -> None:
+    """Have the session hand rows with texts to Python in small numbers, from now on."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= int(ROWS_SENT):
+        spark.conf.set(name, ROWS_SENT)
+
+
 def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], dict[str, object]],
                 schema: str) -> DataFrame:
     """Rows made by ``function`` from each small batch of ``frame``.
 
     ``function`` returns the columns of ``schema`` by name, as Arrow arrays or lists.
     """
+    send_few_rows(frame.sparkSession)
     names = StructType.fromDDL(schema).names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,6 +37,7 @@ SHORT_WORD = 64
 NO_MERGE = np.int32(2**31 - 1)
 #: Encoded words that a task remembers before it starts anew; most words repeat soon.
 REMEMBERED_WORDS = 250_000
+REMEMBERED_CHARACTERS = 4_000_000
 
 #: Characters that Python's ``str.split`` takes for white space and Unicode does not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -79,6 +80,7 @@ class WordBpe:
             "(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         #: ids by word, as bytes: unlike lists, these cost the garbage collector nothing
         self.remembered: dict[str, bytes] = {}
+        self.characters = 0
 
     @classmethod
     def from_file(cls, path: str) -> WordBpe:
@@ -171,8 +173,8 @@ class WordBpe:
 
     def _remember(self, words: Iterable[str]) -> None:
         """Encode words, which hold no white space, that the task doesn't know yet."""
-        if len(self.remembered) > REMEMBERED_WORDS:
-            self.remembered = {}
+        if len(self.remembered) > REMEMBERED_WORDS or self.characters > REMEMBERED_CHARACTERS:
+            self.remembered, self.characters = {}, 0
         new = [word for word in set(words) if word not in self.remembered]
         # each capital letter is lowered alone: a final sigma stays the common one
         lower = unicodedata.normalize("NFC", "\n".join(new)).replace("Σ", "σ").lower().split("\n")
@@ -181,6 +183,7 @@ class WordBpe:
         ids = dict(zip(pieces, self.encode_words([piece.encode() for piece in pieces])))
         for word, low in zip(new, lower):
             self.remembered[word] = b"".join([ids[w] for w in split[low]]) if low in split else ids[low]
+            self.characters += len(word)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of whole texts; strings of special tokens in them become those tokens."""

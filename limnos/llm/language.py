@@ -8,6 +8,7 @@ falls back to its character n-grams: at every position the longest known one cou
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnos.llm.batches import map_batches
+from limnos.llm.batches import map_batches, send_few_rows, small_batches
 from limnos.llm.samples import sample_rows
 from limnos.sources.tables import read_table
 
@@ -28,6 +29,7 @@ LEAST_COUNT = 3
 UNKNOWN = "und"
 #: Scored parts of texts between white space that a task remembers; most of them repeat soon.
 REMEMBERED_PARTS = 150_000
+REMEMBERED_CHARACTERS = 4_000_000
 PARTS_AT_ONCE = 10_000
 
 
@@ -45,6 +47,7 @@ class LanguageModel:
         self.nothing = np.zeros(len(languages) + 1).tobytes()
         self.word = np.array([0.0] * len(languages) + [1]).tobytes()
         self.remembered: dict[str, bytes] = {}
+        self.characters = 0
 
     @staticmethod
     def _rows(counts: dict[str, list[int]], weight: float, words: int) -> dict[str, bytes]:
@@ -73,18 +76,20 @@ class LanguageModel:
             starts.append(len(rows))
             rows.append(self.nothing)
             for word in WORD.findall(part):
-                rows += self.word_rows(word)
+                if word.isalpha() or any(map(str.isalpha, word)):  # not only signs such as ² and ½
+                    rows += self.word_rows(word)
         width = len(self.nothing)
         sums = np.add.reduceat(np.frombuffer(b"".join(rows)).reshape(len(rows), -1), starts).tobytes()
         for k, part in enumerate(parts):
             self.remembered[part] = sums[k * width : (k + 1) * width]
+            self.characters += len(part)
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """Language and its probability for each text; ``und`` and 0 without letters."""
         # without the commonest marks most parts are single words, which repeat more often
         split = [text.lower().replace(",", " ").replace(".", " ").split() for text in texts]
-        if len(self.remembered) > REMEMBERED_PARTS:
-            self.remembered = {}
+        if len(self.remembered) > REMEMBERED_PARTS or self.characters > REMEMBERED_CHARACTERS:
+            self.remembered, self.characters = {}, 0
         new = list(set(chain.from_iterable(split)).difference(self.remembered))
         for start in range(0, len(new), PARTS_AT_ONCE):
             self._remember(new[start : start + PARTS_AT_ONCE])
@@ -145,6 +150,22 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                        "doc_id long, lang_pred string, score double")
 
 
+def keep_sure(documents: DataFrame, model: LanguageModel, least_score: float) -> DataFrame:
+    """Rows of ``documents`` whose language is at least so sure; texts without letters go.
+
+    Each row is judged by itself, so rows with null or repeated ids are kept or dropped like others.
+    """
+    send_few_rows(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = shared.value.predict([text or "" for text in batch.column("text").to_pylist()])
+            yield batch.filter(pa.array([name != UNKNOWN and score >= least_score for name, score in found], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def is_held_out(doc_id: Column | str) -> Column:
     """Whether a document is kept from training: a fixed quarter of all ids, and null ids."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(True))

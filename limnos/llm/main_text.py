@@ -45,6 +45,8 @@ MAIN = frozenset(("article", "main"))
 PARTS = frozenset(("body", "div", "section", "table", "td"))
 
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names that say how a page is laid out, such as ``no-sidebar``, not what a part holds.
+LAYOUT_NAMES = re.compile(r"\S*\b(?:no|with|without|has)[-_]\S*", re.IGNORECASE)
 #: Weights of a line's neighbours, two on each side.
 GAUSSIAN = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
@@ -83,7 +85,8 @@ class PageLines(HTMLParser):
             self.parts += 1
             part = self.parts
         main = main or tag in MAIN
-        aside = aside or tag in ASIDE or tag == "header" and not main or self._is_aside(attrs)
+        named = tag not in ("html", "body") and self._is_aside(attrs)
+        aside = aside or tag in ASIDE or tag == "header" and not main or named
         self.open.append((tag, aside, part, main))
 
     def handle_endtag(self, tag: str) -> None:
@@ -98,6 +101,10 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Declarations such as ``<![if x]>`` are comments, whatever they hold."""
+        return self.parse_bogus_comment(i)
+
     def _end_paragraph(self) -> None:
         """A block that starts inside an open paragraph ends it."""
         for at in range(len(self.open) - 1, -1, -1):
@@ -113,7 +120,7 @@ class PageLines(HTMLParser):
             if name == "hidden":
                 return True
             if name in ("class", "id", "role") and value:
-                if any(part.lower() in ASIDE_NAMES for part in NAME_PARTS.findall(value)):
+                if any(part.lower() in ASIDE_NAMES for part in NAME_PARTS.findall(LAYOUT_NAMES.sub(" ", value))):
                     return True
         return False
 

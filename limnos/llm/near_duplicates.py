@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnos.llm.batches import map_batches, small_batches
+from limnos.llm.batches import map_batches, send_few_rows, small_batches
 from limnos.llm.components import connected_components
 from limnos.llm.metric_join import link_within
 from limnos.llm.shingles import WordHashes, sequence_hashes, split_words
@@ -39,7 +39,7 @@ SIMILARITY = 90
 #: Shingles are counted together by their first 16 bits: enough to tell the common ones.
 COUNTED_BITS = 16
 BINS = 128
-FULL = 255
+FULL = 2**16 - 1
 #: Documents of a region that are joined in one task; larger regions are divided.
 REGION_ROWS = 2000
 #: Documents of a divided region that all its parts have in common.
@@ -91,7 +91,7 @@ def _describe(texts: DataFrame, size: int, similarity: int) -> DataFrame:
                 anchors = 0
             first = np.lexsort((own, order[(own >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)]))[:anchors]
             bins = np.minimum(np.bincount((own % np.uint64(BINS)).astype(np.int64), minlength=BINS), FULL)
-            rows.append((n, xxhash.xxh3_128_digest(own.tobytes()), own[first].astype(np.int64), bins.astype(np.uint8).tobytes()))
+            rows.append((n, xxhash.xxh3_128_digest(own.tobytes()), own[first].astype(np.int64), bins.astype(np.uint16).tobytes()))
         n, identity, anchors, bins = zip(*rows) if rows else ((), (), (), ())
         return {"doc_id": batch.column("doc_id"), "n_shingles": pa.array(n, pa.int64()),
                 "identity": pa.array(identity, pa.binary()), "anchors": pa.array(anchors, pa.list_(pa.int64())),
@@ -128,7 +128,7 @@ def _link_regions(regions: DataFrame, radius: float) -> DataFrame:
         for batch in _and_end(batches):
             if batch is not None:
                 own = (batch.column("anchor").to_numpy(), batch.column("rep").to_numpy(),
-                       np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8).reshape(-1, BINS))
+                       np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint16).reshape(-1, BINS))
                 held = own if held is None else tuple(map(np.concatenate, zip(held, own)))
             if held is None or not len(held[0]):
                 continue
@@ -217,6 +217,7 @@ def link_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     and linked; other columns are not read.
     """
     checkpoint_dir(documents.sparkSession)  # sets one where the session has none
+    send_few_rows(documents.sparkSession)
     radius = 1 - similarity / 100
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     described = _describe(texts, shingle_words, similarity).checkpoint()

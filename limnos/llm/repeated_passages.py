@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from limnos.llm.batches import map_batches, small_batches
+from limnos.llm.batches import map_batches, send_few_rows, small_batches
 from limnos.session import checkpoint_dir
 from limnos.sources.tables import read_table
 
@@ -227,6 +227,7 @@ def find_repeats(documents: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFr
     Other columns are not read.
     """
     checkpoint_dir(documents.sparkSession)
+    send_few_rows(documents.sparkSession)
     name = ["doc", "n_bytes"]
     plain = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("bytes")).select(
         "doc_id", F.xxhash64("bytes").alias("doc"), F.octet_length("bytes").cast("long").alias("n_bytes"), "bytes")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnos.llm.batches import map_batches, small_batches
+from limnos.llm.batches import map_batches, send_few_rows, small_batches
 from limnos.operators.ranks import with_rank
 from limnos.sources.tables import read_table
 
@@ -130,6 +130,7 @@ def feature_counts(texts: DataFrame) -> np.ndarray:
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["bucket", "n"])
 
+    send_few_rows(texts.sparkSession)
     lines = texts.select("text").mapInArrow(cut, "line binary, bucket long, n long")
     distinct = lines.groupBy("line", "bucket").agg(F.sum("n").alias("n"))
     total = np.zeros(BUCKETS, np.int64)

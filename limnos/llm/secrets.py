@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnos.llm.batches import map_batches, small_batches
+from limnos.llm.batches import map_batches, send_few_rows, small_batches
 from limnos.llm.samples import sample_rows
 from limnos.sources.tables import read_table
 
@@ -86,11 +86,13 @@ def secret_spans(text: str, ratios: np.ndarray) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in ACCESS_KEY.finditer(text)]
     found += [(*m.span(), "hex") for m in HEXADECIMAL.finditer(text)]
-    known = list(found)
+    known, at, reach = sorted(found), 0, 0
     for m in CANDIDATE.finditer(text):
+        # both are in order: of the known spans that begin before this one's end, the furthest end decides
+        while at < len(known) and known[at][0] < m.end():
+            reach, at = max(reach, known[at][1]), at + 1
         codes = np.frombuffer(m[0].encode(), np.uint8)
-        if ratios[codes[:-1], codes[1:]].sum() >= LEAST_RATIO and not any(
-                start < m.end() and m.start() < end for start, end, _ in known):
+        if reach <= m.start() and ratios[codes[:-1], codes[1:]].sum() >= LEAST_RATIO:
             found.append((*m.span(), "random"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
@@ -126,6 +128,7 @@ def redact_secrets(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
                 texts.append(text if not kept else "".join(kept) + text[end:])
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
+    send_few_rows(documents.sparkSession)
     return documents.mapInArrow(redact, documents.schema)
 
 

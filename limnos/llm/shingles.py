@@ -6,14 +6,20 @@ import numpy as np
 import xxhash
 
 REMEMBERED_WORDS = 250_000
+LONG_WORD = 64
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                      0x85EBCA77C2B2AE63], np.uint64)
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, computed once each; it starts anew when it holds too many."""
+    """64-bit hashes of words, computed once each; it starts anew when it holds too many.
+
+    Long words seldom repeat and are not remembered.
+    """
 
     def __missing__(self, word: bytes) -> int:
+        if len(word) > LONG_WORD:
+            return xxhash.xxh3_64_intdigest(word)
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
