@@ -26,13 +26,14 @@ DUPLICATE_SIMILARITY = 80
 def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or with no clear language."""
     model = language.train_languages(documents.where(~language.is_held_out("doc_id")).select("doc_id", "text", "lang"))
-    sure = language.predict_languages(documents, model).where(
-        (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return documents.join(sure.select("doc_id"), "doc_id", "left_semi").select(documents.columns)
+    return language.keep_sure(documents, model, LEAST_LANGUAGE_SCORE)
 
 
 def one_of_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that repeat this id are the same document and all stay, as do rows without an id.
+    """
     groups = near_duplicates.link_near_duplicates(documents, shingle_words=DUPLICATE_WORDS, similarity=DUPLICATE_SIMILARITY)
     others = groups.where("doc_id <> component_id").select("doc_id")
     return documents.join(others, "doc_id", "left_anti").select(documents.columns)
