@@ -8,7 +8,9 @@ limit.  The result is written one partition per sample year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limnos.functions.censored import impute_loq
@@ -26,6 +28,9 @@ STANDARD_COLUMNS = ("source", "year", "sample_date", "sample_code", "result", "r
                     "station_code", "station_label", "support_code", "support_label",
                     "medium_code", "fraction_code", "unit_code", "import_date")
 
+#: Columns of a delivery's log entry.
+HISTORY_COLUMNS = ("delivery_month", "n_delivered", "n_empty", "n_inserted", "n_repeated", "n_stored", "last_sample_date")
+
 NO_NETWORK = "0000000000"
 
 
@@ -44,6 +49,30 @@ def distinct_analyses(lab: DataFrame) -> DataFrame:
     return lab.filter(F.col("result").isNotNull()).select(*ANALYSIS_KEYS).distinct()
 
 
+def delivery_month(received: str = "received_at") -> Column:
+    """The delivery that a row came with: its calendar month of receipt, as ``yyyy-MM``."""
+    return F.date_format(received, "yyyy-MM")
+
+
+def delivery_history(lab: DataFrame, inserted: DataFrame, stored_before: int = 0, last_before: date | None = None) -> DataFrame:
+    """What each monthly delivery in ``lab`` added, in order.
+
+    ``inserted`` has the ``delivery_month`` and ``sample_date`` of every row that was stored: each analysis
+    once, in the first delivery that holds it.  ``stored_before`` and ``last_before`` are the rows and the latest
+    sample date of the table before the first of these deliveries.  Running totals are taken over one row a month.
+    """
+    delivered = lab.groupBy(delivery_month().alias("delivery_month")).agg(
+        F.count(F.lit(1)).alias("n_delivered"), F.count_if(F.isnull("result")).alias("n_empty"))
+    added = inserted.groupBy("delivery_month").agg(F.count(F.lit(1)).alias("n_inserted"), F.max("sample_date").alias("_last"))
+    so_far = Window.orderBy("delivery_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (delivered.join(added, "delivery_month", "left").withColumn("n_inserted", F.coalesce("n_inserted", F.lit(0).cast("long")))
+            .withColumns({
+                "n_repeated": F.col("n_delivered") - F.col("n_empty") - F.col("n_inserted"),
+                "n_stored": F.sum("n_inserted").over(so_far) + F.lit(stored_before).cast("long"),
+                "last_sample_date": F.greatest(F.max("_last").over(so_far), F.lit(last_before).cast("date"))})
+            .select(*HISTORY_COLUMNS))
+
+
 def conform_standard(kept: DataFrame, run_date: str = "2025-01-15",
                      keep_raw: bool = False) -> DataFrame:
     """Fill limits and codes of de-duplicated analyses and conform to the warehouse schema.

@@ -80,6 +80,26 @@ def load_lab_results(spark: SparkSession, tables_dir: str, warehouse: str | None
     return added
 
 
+def replay_lab_deliveries(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                          run_date: str = RUN_DATE) -> DataFrame:
+    """Load all monthly deliveries in order, each adding only analyses that the table doesn't hold; return the log.
+
+    The first delivery that holds an analysis is the one that adds it, so all months are stored in one step, by
+    ``delivery_month``.  Run again, no delivery adds anything, and the log says so.  Analyses are compared by the
+    codes as delivered, not by those that the table fills in.
+    """
+    t, home = Tables(spark, tables_dir), _warehouse(spark, warehouse)
+    rows = lab.conform_standard(lab.dedupe_analyses(t.lab_results), run_date, keep_raw=True).withColumn(
+        "delivery_month", lab.delivery_month("_received_at"))
+    stored, before = read_all(spark, f"{home}/lab_deliveries"), (0, None)
+    if stored is not None:
+        before = stored.agg(F.count(F.lit(1)), F.max("sample_date")).first()
+        keys = [{"sample_code": "_raw_sample_code", "network_code": "_raw_network_code"}.get(k, k) for k in lab.ANALYSIS_KEYS]
+        rows = unknown_keys(rows, stored, keys, null_safe=True)
+    added = store(rows.hint("rebalance", "delivery_month"), f"{home}/lab_deliveries", by=["delivery_month"])
+    return store(lab.delivery_history(t.lab_results, added, *before), f"{home}/lab_delivery_log")
+
+
 def load_bathing_water(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                        stored_through: str = SAMPLES_THROUGH, run_date: str = RUN_DATE) -> DataFrame:
     """Append analyses after the stored maximum date; replace sites, seasons, bans and alerts."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from limnos.functions.projection import lambert93_to_wgs84
 from limnos.operators.aggregates import key_batches
+from limnos.operators.nearest_edge import nearest_edge_distance, polygon_edges
 from limnos.operators.spatial import build_territory_bridge, spatial_join
 from limnos.sources.tables import Tables
 
@@ -42,6 +43,24 @@ def outside_departements(stations: DataFrame, territories: DataFrame) -> DataFra
     return s.join(inside.select("station_id"), "station_id", "left_anti")
 
 
+def region_distance(stations: DataFrame, territories: DataFrame, buffer_m: float = 0.01) -> DataFrame:
+    """Distance of each located site from the region, which is all departements together.
+
+    Sites inside or on the edge are 0 m away.  ``in_region`` widens the region by ``buffer_m``, so that
+    sites on its very border aren't lost to rounding.
+    """
+    s = located(stations)
+    region = territories.filter(F.col("territory_type") == "departement")
+    inside = spatial_join(s.select("station_id", "coord_x", "coord_y"), region, "coord_x", "coord_y", ["station_id"],
+                          attrs=("territory_id",)).select("station_id", F.lit(0.0).alias("_inside")).distinct()
+    outside = nearest_edge_distance(s.join(inside, "station_id", "left_anti"), polygon_edges(region), "coord_x", "coord_y",
+                                    ["station_id"])
+    distance = F.coalesce("_inside", "edge_distance")
+    return s.join(inside, "station_id", "left").join(outside, "station_id", "left").select(
+        "station_id", "station_code", distance.alias("distance_m"),
+        F.coalesce(distance <= buffer_m, F.lit(False)).alias("in_region"))
+
+
 def request_batches(stations: DataFrame, batch_size: int = 200) -> DataFrame:
     """Sorted groundwater site codes joined by commas, ``batch_size`` codes per batch."""
     codes = stations.filter(F.col("station_kind") == "piezometer").select("station_code")
@@ -62,6 +81,11 @@ def run_outside_departements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outside_departements(t.stations, t.territories)
 
 
+def run_region_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return region_distance(t.stations, t.territories)
+
+
 def run_request_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_batches(Tables(spark, tables_dir).stations)
 
