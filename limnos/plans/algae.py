@@ -18,6 +18,7 @@ from limnos.functions.scalars import trim_ws, yes_no
 from limnos.operators.aggregates import mean_per_year, season_rollup
 from limnos.operators.joins import first_registration
 from limnos.operators.timeseries import expanding_mean, partition_extremes
+from limnos.plans.sites import territory_bridge
 from limnos.sources.tables import Tables
 
 MONTH_COLUMN = re.compile(r"^sf_(\d{4})_(\d{2})$", re.IGNORECASE)
@@ -183,6 +184,36 @@ def green_algae_load(sheet: DataFrame) -> DataFrame:
     return indicator_series(cells, roll, expanding(roll))
 
 
+def dashboard(sheet: DataFrame, stations: DataFrame, territories: DataFrame) -> DataFrame:
+    """Every indicator value with its registered site and each territory around it.
+
+    Neither side is lost: values without a site have no site columns, and sites without values have one row.  Values
+    without a code match no site and stay apart.  Sites in no territory, and values without a site, appear once.
+    """
+    values = green_algae_load(sheet).withColumn("unit", F.lit("ha"))
+    plav = sheet.distinct().groupBy("num_geo").agg(F.max(yes_no("sites_plav").cast("int")).cast("boolean").alias("plav"))
+    sites = (stations.where("station_kind = 'algae' AND station_code IS NOT NULL").groupBy("station_code")
+             .agg(F.min_by(F.struct("station_id", "label", "coord_x", "coord_y", "srid"), "station_id").alias("site"))
+             .select("station_code", "site.*"))
+    around = (territory_bridge(sites, territories).select("station_id", "territory_id")
+              .join(territories.select("territory_id", "territory_type", "territory_code", "territory_label"), "territory_id"))
+    # a full join on the code alone: null equals nothing, so such values are kept as they are
+    matched = values.join(sites, F.col("num_geo") == F.col("station_code"), "full").withColumn(
+        "site_code", F.coalesce("num_geo", "station_code"))
+    return (matched.join(plav.withColumnRenamed("num_geo", "site_code"), "site_code", "left")
+            .join(around, "station_id", "left")
+            .select("site_code", F.col("label").alias("site_label"), "plav", "coord_x", "coord_y", "territory_type", "territory_code",
+                    "territory_label", "series", "period", "result", "unit"))
+
+
+def latest_interannual(table: DataFrame) -> DataFrame:
+    """Rows of the dashboard's interannual series for the latest period of each site and series."""
+    rows = table.where(F.col("series").contains("interannuelle"))
+    # periods are '<first year>-<last year>'
+    latest = rows.groupBy("site_code", "series").agg(F.max_by("period", F.substring("period", -4, 4)).alias("period"))
+    return rows.join(latest, ["site_code", "series", "period"], "left_semi")
+
+
 def monthly_fact(cells: DataFrame) -> DataFrame:
     """Monthly fact keyed to the calendar (month end date and yyyyMMdd key)."""
     d = F.last_day(F.make_date("year", "month", F.lit(1)))

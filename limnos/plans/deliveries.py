@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from limnos.functions.scalars import null_sentinel, trim_ws
 from limnos.sources.geojson import read_layers
-from limnos.sources.service_pages import page_rows
+from limnos.sources.service_pages import audit_requests, page_rows
 from limnos.sources.tables import Tables
 
 #: Headers of the inventory sheets: measure, number of inventories and year.
@@ -72,6 +72,11 @@ def inventory_years(sheets: DataFrame) -> DataFrame:
             .withColumn("mean_area", F.col("total_area") / F.col("inventories")))
 
 
+def run_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness of every request to the web services."""
+    return audit_requests(Tables(spark, tables_dir).service_pages)
+
+
 def run_level_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groundwater levels from all landed pages of their service."""
     return page_rows(Tables(spark, tables_dir).service_pages, "levels")

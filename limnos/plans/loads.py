@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from limnos.operators.joins import unknown_keys
 from limnos.plans import algae, bathing, fish, hydrobiology, invertebrates, lab, levels, nitrate
 from limnos.session import checkpoint_dir
-from limnos.sinks.exports import export_delimited
+from limnos.sinks.exports import delimited_records, export_delimited, export_records, read_records
 from limnos.sinks.stored import log_load, read_all, read_latest_years, store, stored_maximum
 from limnos.sources.tables import Tables
 
@@ -114,6 +114,20 @@ def load_bathing_water(spark: SparkSession, tables_dir: str, warehouse: str | No
     return added
 
 
+def export_bathing_bans(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                        run_date: str = RUN_DATE) -> DataFrame:
+    """Export the bans for partners, check that the files read back equal to the table, and return the records."""
+    bans, home = Tables(spark, tables_dir).bathing_bans, _warehouse(spark, warehouse)
+    folder = _export_folder(home, "bathing_bans", run_date)
+    export_records(bans, folder)
+    # null and empty texts hash alike unless nulls are counted too
+    content = [F.count(F.lit(1)), F.sum(F.xxhash64(*bans.columns, *(F.isnull(c) for c in bans.columns)).cast("decimal(38,0)"))]
+    written, found = bans.agg(*content).first(), read_records(spark, folder, bans.schema).agg(*content).first()
+    if written != found:
+        raise RuntimeError(f"exported bans read back differently: {found}, {written}")
+    return delimited_records(bans)
+
+
 def load_hydrobiology(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                       run_date: str = RUN_DATE) -> DataFrame:
     """Append index results whose key isn't stored; register sites, report codes, publish series."""
@@ -224,6 +238,16 @@ def load_green_algae(spark: SparkSession, tables_dir: str, warehouse: str | None
     return series
 
 
+def load_algae_dashboard(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                         run_date: str = RUN_DATE) -> DataFrame:
+    """Replace the dashboard table and export the latest interannual series as a map file."""
+    t, home = Tables(spark, tables_dir), _warehouse(spark, warehouse)
+    table = store(algae.dashboard(t.algae_monthly, t.stations, t.territories), f"{home}/algae_dashboard")
+    log_load(table, f"{home}/load_log", "algae_dashboard", run_date)
+    export_delimited(algae.latest_interannual(table), _export_folder(home, "algae_dashboard_map", run_date), decimal_comma=True)
+    return table
+
+
 def update_algae_sites(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write a new version of the site register with the flags of algae sites; no site is added."""
     t, home = Tables(spark, tables_dir), _warehouse(spark, warehouse)

@@ -52,6 +52,39 @@ def page_rows(pages: DataFrame, service: str, distinct: bool = False) -> DataFra
     return rows.distinct() if distinct else rows
 
 
+def audit_requests(pages: DataFrame) -> DataFrame:
+    """What has landed of each request of every service, against what its first page announces.
+
+    A page is readable if its body is a JSON object with a count and a data array; the one fetched last counts.
+    Requests of which nothing readable landed are listed too.
+
+    * ``n_announced``: rows of the whole request; ``n_pages``: pages needed for them; both null without page 1
+    * ``n_landed`` and ``n_rows``: readable pages among them, and their rows
+    * ``missing_pages``: those to fetch again; ``complete``: whether none is missing and all rows are there
+    """
+    key = ["service", "request"]
+    body = F.from_json("body", "count BIGINT, data ARRAY<STRING>")
+    # bodies are reduced to their counts before anything is shuffled
+    read = pages.select(*key, "page", "size", "fetched_at", "page_id", body.alias("_body")).select(
+        *key, "page", "size", "fetched_at", "page_id", F.col("_body.count").alias("count"),
+        F.when(F.col("_body.count").isNotNull() & F.col("_body.data").isNotNull(), F.size("_body.data")).alias("rows"))
+    latest = F.max_by(F.struct("size", "count", "rows"), F.when(F.col("rows").isNotNull(), F.struct("fetched_at", "page_id")))
+    each = read.groupBy(*key, "page").agg(latest.alias("p")).select(*key, "page", "p.*")
+    landed = F.filter("_pages", lambda p: F.isnull("n_pages") | p["page"].between(1, F.col("n_pages")))
+    first = F.col("page") == 1
+    whole = each.groupBy(*key).agg(
+        F.max(F.when(first, F.col("count"))).alias("n_announced"), F.max(F.when(first & F.col("rows").isNotNull(), F.col("size"))).alias("_size"),
+        F.collect_list(F.when(F.col("rows").isNotNull(), F.struct("page", "rows"))).alias("_pages"))
+    wanted = F.sequence(F.lit(1), F.coalesce(F.col("n_pages"), F.lit(1)).cast("int"))
+    return (whole.withColumn("n_pages", F.greatest(F.lit(1), F.ceil(F.col("n_announced") / F.col("_size"))).cast("long"))
+            .withColumn("n_pages", F.when(F.col("n_announced").isNotNull(), F.col("n_pages")))
+            .withColumn("_pages", landed)
+            .withColumn("missing_pages", F.array_sort(F.array_except(wanted, F.transform("_pages", lambda p: p["page"]))))
+            .withColumn("n_rows", F.aggregate("_pages", F.lit(0).cast("long"), lambda total, p: total + p["rows"]))
+            .select(*key, "n_announced", "n_pages", F.size("_pages").cast("long").alias("n_landed"), "n_rows", "missing_pages",
+                    ((F.size("missing_pages") == 0) & F.coalesce(F.col("n_rows") == F.col("n_announced"), F.lit(False))).alias("complete")))
+
+
 def missing_pages(pages: DataFrame, service: str) -> DataFrame:
     """``request`` and ``page`` of pages that the row counts call for and that never landed."""
     landed = valid_pages(pages, service)
