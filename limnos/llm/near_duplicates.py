@@ -18,7 +18,7 @@ close documents at all:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +40,13 @@ SIMILARITY = 90
 COUNTED_BITS = 16
 BINS = 128
 FULL = 2**16 - 1
-#: Documents of a region that are joined in one task; larger regions are divided.
+#: Documents of a region that are joined in one task, and their shingles; larger regions are divided.
 REGION_ROWS = 2000
+REGION_SHINGLES = 16_000_000
+#: Bins that tell the long documents of a region apart before their whole sets are compared, and the bytes
+#: of text from which on this is worth it.
+FINE_BINS = 4096
+FINE_BYTES = 4 << 20
 #: Documents of a divided region that all its parts have in common.
 SHARED_PIVOTS = 32
 
@@ -149,12 +154,41 @@ def _and_end(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
+def _tell_apart(count: int, own_set: Callable[[int], np.ndarray], radius: float) -> list[np.ndarray]:
+    """Members that hang together by fine histograms of their sets, group by group; single ones are left out."""
+    bins, sizes = np.zeros((count, FINE_BINS), np.uint16), np.zeros(count)
+    for k in range(count):
+        own = own_set(k)
+        sizes[k] = len(own)
+        bins[k] = np.minimum(np.bincount((own % np.uint64(FINE_BINS)).astype(np.int64), minlength=FINE_BINS), FULL)
+
+    def distances(one: int, others: np.ndarray) -> np.ndarray:
+        # sets of such different sizes are further apart than any window reaches
+        away = 1 - np.minimum(sizes[one], sizes[others]) / np.maximum(sizes[one], sizes[others])
+        alike = np.flatnonzero(away <= 2 * radius + 1e-6)
+        away[alike] = _bin_distances(bins, np.array([one]), others[alike])
+        return away
+
+    first = np.array(link_within(count, distances, radius))
+    order = np.argsort(first, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(first[order])) + 1)
+    return [members for members in groups if len(members) > 1]
+
+
 def _join_sets(close: DataFrame, size: int, radius: float) -> DataFrame:
     """``rep`` and ``component`` of documents, joined by Jaccard distance within each region, part and turn."""
     def join(region: pa.Table) -> pa.Table:
         order = np.argsort(region.column("rep").to_numpy())
         rep, texts, hashes = region.column("rep").to_numpy()[order], region.column("text"), WordHashes()
-        sets = [shingle_set(split_words(texts[k].as_py()), hashes, size) for k in order.tolist()]
+        own_set = lambda k: shingle_set(split_words(texts[int(order[k])].as_py()), hashes, size)
+        every = np.arange(len(rep))
+        groups = _tell_apart(len(rep), own_set, radius) if region.nbytes > FINE_BYTES else [every]
+        first = every.copy()
+        for members in groups:  # only the sets of one group are held at a time
+            first[members] = members[link_sets([own_set(k) for k in members.tolist()])]
+        return pa.table({"rep": rep, "component": rep[first]})
+
+    def link_sets(sets: list[np.ndarray]) -> list[int]:
         sizes = np.array([len(own) for own in sets])
         distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
         starts = np.r_[0, np.cumsum(sizes)]
@@ -167,7 +201,7 @@ def _join_sets(close: DataFrame, size: int, radius: float) -> DataFrame:
             marked[own] = False
             return 1 - shared / (sizes[one] + sizes[others] - shared)
 
-        return pa.table({"rep": rep, "component": rep[link_within(len(rep), distances, radius)]})
+        return link_within(len(sets), distances, radius)
 
     return close.groupBy("region", "part", "turn").applyInArrow(join, "rep long, component long")
 
@@ -180,12 +214,16 @@ def _join_regions(texts: DataFrame, close: DataFrame, size: int, radius: float,
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    sizes = close.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > region_rows).checkpoint()
+    def loads() -> Column:
+        """How many tasks it takes to hold these documents."""
+        return F.ceil(F.greatest(F.count(F.lit(1)) / region_rows, F.sum("n_shingles") / REGION_SHINGLES))
+
+    sizes = close.groupBy("region").agg(F.count(F.lit(1)).alias("n"), loads().alias("parts")).where("parts > 1").checkpoint()
     none = F.lit(0).cast("long")
     small = join(close.join(sizes, "region", "left_anti").select("region", "rep", none.alias("part"), none.alias("turn")))
     if sizes.isEmpty():
         return small
-    large = (close.join(sizes, "region").withColumn("parts", F.ceil(F.col("n") / region_rows))
+    large = (close.join(sizes, "region")
              .withColumn("part", F.pmod(F.xxhash64("rep"), "parts")).checkpoint())
     pivots = large.where(F.pmod(F.xxhash64("rep", F.lit("pivot")), "n") < SHARED_PIVOTS)
     first = join(large.select("region", "rep", "part", none.alias("turn")).union(
@@ -195,8 +233,9 @@ def _join_regions(texts: DataFrame, close: DataFrame, size: int, radius: float,
         "component", F.coalesce("component", "rep"))
     largest = (grouped.groupBy("region", "component").agg(F.count(F.lit(1)).alias("held"))
                .groupBy("region").agg(F.max_by("component", F.struct("held", "component")).alias("largest")))
-    others = grouped.join(largest, "region").where("component <> largest").select("region", "rep", "parts").checkpoint()
-    turns = others.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / region_rows).alias("turns"))
+    others = grouped.join(largest, "region").where("component <> largest").select(
+        "region", "rep", "parts", "n_shingles").checkpoint()
+    turns = others.groupBy("region").agg(loads().alias("turns"))
     # every other document meets every part once, as many at a time as a part has
     second = join(
         others.join(turns, "region").select("region", "rep", each("parts").alias("part"),
@@ -225,12 +264,12 @@ def link_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
         F.min("doc_id").alias("rep")))
     anchored = (described.where(F.size("anchors") > 0)
                 .join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-                .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("rep"), "anchors", "bins"))
+                .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("rep"), "anchors", "bins", "n_shingles"))
     anchors = anchored.select("rep", F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     regions = anchors.join(shared, "anchor").join(anchored.select("rep", "bins"), "rep")
     close = connected_components(_link_regions(regions, radius)).select(
-        F.col("node").alias("rep"), F.col("component").alias("region"))
+        F.col("node").alias("rep"), F.col("component").alias("region")).join(anchored.select("rep", "n_shingles"), "rep")
     single = (texts.join(close.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
               .select(F.col("doc_id").alias("rep"), "text"))
     linked = _join_regions(single, close, shingle_words, radius, region_rows)

@@ -90,3 +90,26 @@ def test_components_of_a_long_chain(spark):
     found = {row["node"]: row["component"] for row in connected_components(
         spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{k: 0 for k in range(41)}, 100: 100, 101: 100}
+
+
+def test_long_documents_are_told_apart_before_their_sets_are_compared(spark, monkeypatch):
+    draw = random.Random(9)
+    monkeypatch.setattr(near_duplicates, "FINE_BYTES", 0)
+    # made up: long texts that share one passage, each with a near copy
+    passage, texts = [f"p{k}" for k in range(60)], []
+    for _ in range(6):
+        words = passage + [f"w{draw.randrange(10**6)}" for _ in range(4000)]
+        texts += [" ".join(words), " ".join(words[:2000] + ["edit"] + words[2000:])]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(link_near_duplicates(documents, shingle_words=5, similarity=80).collect())
+    assert [row["component_id"] for row in found] == [k // 2 * 2 for k in range(12)]
+
+
+def test_long_texts_and_their_beginnings_are_linked(spark):
+    # made up: 28,000 words and the first 26,040 of them are 93 percent similar, also among many excerpts
+    draw = random.Random(1)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(28_000)]
+    texts = [" ".join(words), " ".join(words[:26_040])] + [" ".join(words[k * 500 : k * 500 + 4000]) for k in range(48)]
+    found = {row["doc_id"]: row["component_id"] for row in link_near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found[1] == 0 and found[2] == 2
