@@ -45,8 +45,10 @@ REGION_ROWS = 2000
 REGION_SHINGLES = 16_000_000
 #: Bins that tell the long documents of a region apart before their whole sets are compared, and the bytes
 #: of text from which on this is worth it.
-FINE_BINS = 4096
+FINE_BINS = 2048
 FINE_BYTES = 4 << 20
+#: Larger regions are divided without looking at fine histograms, which one task compares.
+FINE_ROWS = 20_000
 #: Documents of a divided region that all its parts have in common.
 SHARED_PIVOTS = 32
 
@@ -154,14 +156,12 @@ def _and_end(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
-def _tell_apart(count: int, own_set: Callable[[int], np.ndarray], radius: float) -> list[np.ndarray]:
-    """Members that hang together by fine histograms of their sets, group by group; single ones are left out."""
-    bins, sizes = np.zeros((count, FINE_BINS), np.uint16), np.zeros(count)
-    for k in range(count):
-        own = own_set(k)
-        sizes[k] = len(own)
-        bins[k] = np.minimum(np.bincount((own % np.uint64(FINE_BINS)).astype(np.int64), minlength=FINE_BINS), FULL)
+def _fine_bins(own: np.ndarray) -> np.ndarray:
+    return np.minimum(np.bincount((own % np.uint64(FINE_BINS)).astype(np.int64), minlength=FINE_BINS), FULL).astype(np.uint16)
 
+
+def _link_bins(bins: np.ndarray, sizes: np.ndarray, radius: float) -> np.ndarray:
+    """For each set the first one that it hangs together with by fine histograms."""
     def distances(one: int, others: np.ndarray) -> np.ndarray:
         # sets of such different sizes are further apart than any window reaches
         away = 1 - np.minimum(sizes[one], sizes[others]) / np.maximum(sizes[one], sizes[others])
@@ -169,10 +169,26 @@ def _tell_apart(count: int, own_set: Callable[[int], np.ndarray], radius: float)
         away[alike] = _bin_distances(bins, np.array([one]), others[alike])
         return away
 
-    first = np.array(link_within(count, distances, radius))
-    order = np.argsort(first, kind="stable")
-    groups = np.split(order, np.flatnonzero(np.diff(first[order])) + 1)
-    return [members for members in groups if len(members) > 1]
+    return np.array(link_within(len(bins), distances, radius))
+
+
+def _tell_apart(members: DataFrame, size: int, radius: float) -> DataFrame:
+    """``members`` in the smaller regions that fine histograms leave; those without company are dropped."""
+    hashes = WordHashes()
+
+    def describe(batch: pa.RecordBatch) -> dict[str, object]:
+        bins = [_fine_bins(shingle_set(split_words(text), hashes, size)).tobytes() for text in batch.column("text").to_pylist()]
+        return {**{name: batch.column(name) for name in ("region", "rep", "n_shingles")}, "bins": pa.array(bins, pa.binary())}
+
+    def split(region: pa.Table) -> pa.Table:
+        bins = np.frombuffer(b"".join(region.column("bins").to_pylist()), np.uint16).reshape(-1, FINE_BINS)
+        first = _link_bins(bins, region.column("n_shingles").to_numpy(), radius)
+        company = np.bincount(first, minlength=len(first))[first] > 1
+        rep = region.column("rep").to_numpy()
+        return pa.table({"rep": rep[company], "region": rep[first][company], "n_shingles": region.column("n_shingles").to_numpy()[company]})
+
+    described = map_batches(members, describe, "region long, rep long, n_shingles long, bins binary")
+    return described.groupBy("region").applyInArrow(split, "rep long, region long, n_shingles long")
 
 
 def _join_sets(close: DataFrame, size: int, radius: float) -> DataFrame:
@@ -182,8 +198,12 @@ def _join_sets(close: DataFrame, size: int, radius: float) -> DataFrame:
         rep, texts, hashes = region.column("rep").to_numpy()[order], region.column("text"), WordHashes()
         own_set = lambda k: shingle_set(split_words(texts[int(order[k])].as_py()), hashes, size)
         every = np.arange(len(rep))
-        groups = _tell_apart(len(rep), own_set, radius) if region.nbytes > FINE_BYTES else [every]
-        first = every.copy()
+        first, groups = every.copy(), [every]
+        if region.nbytes > FINE_BYTES:
+            sizes, bins = zip(*((len(own), _fine_bins(own)) for own in map(own_set, every.tolist())))
+            near = _link_bins(np.stack(bins), np.array(sizes), radius)
+            order_near = np.argsort(near, kind="stable")
+            groups = np.split(order_near, np.flatnonzero(np.diff(near[order_near])) + 1)
         for members in groups:  # only the sets of one group are held at a time
             first[members] = members[link_sets([own_set(k) for k in members.tolist()])]
         return pa.table({"rep": rep, "component": rep[first]})
@@ -206,7 +226,8 @@ def _join_sets(close: DataFrame, size: int, radius: float) -> DataFrame:
     return close.groupBy("region", "part", "turn").applyInArrow(join, "rep long, component long")
 
 
-def _join_regions(texts: DataFrame, close: DataFrame, size: int, radius: float, region_rows: int) -> DataFrame:
+def _join_regions(texts: DataFrame, close: DataFrame, size: int, radius: float, region_rows: int,
+                  fine_rows: int = FINE_ROWS) -> DataFrame:
     """``rep`` and ``component`` of the documents in ``close``, whatever the size of their regions."""
     def join(members: DataFrame) -> DataFrame:
         return _join_sets(members.distinct().join(texts, "rep"), size, radius)
@@ -218,7 +239,15 @@ def _join_regions(texts: DataFrame, close: DataFrame, size: int, radius: float,
         """How many tasks it takes to hold these documents."""
         return F.ceil(F.greatest(F.count(F.lit(1)) / region_rows, F.sum("n_shingles") / REGION_SHINGLES))
 
-    sizes = close.groupBy("region").agg(F.count(F.lit(1)).alias("n"), loads().alias("parts")).where("parts > 1").checkpoint()
+    def too_large(frame: DataFrame) -> DataFrame:
+        return frame.groupBy("region").agg(F.count(F.lit(1)).alias("n"), loads().alias("parts")).where("parts > 1").checkpoint()
+
+    # long documents look alike in few bins, which makes regions of many that aren't close at all
+    wide = too_large(close).where(F.col("n") <= fine_rows)
+    if not wide.isEmpty():
+        apart = _tell_apart(close.join(wide.select("region"), "region").join(texts, "rep"), size, radius)
+        close = close.select("rep", "region", "n_shingles").join(wide, "region", "left_anti").unionByName(apart).checkpoint()
+    sizes = too_large(close)
     none = F.lit(0).cast("long")
     small = join(close.join(sizes, "region", "left_anti").select("region", "rep", none.alias("part"), none.alias("turn")))
     if sizes.isEmpty():

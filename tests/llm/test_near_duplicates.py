@@ -101,8 +101,9 @@ def test_long_documents_are_told_apart_before_their_sets_are_compared(spark, mon
         words = passage + [f"w{draw.randrange(10**6)}" for _ in range(4000)]
         texts += [" ".join(words), " ".join(words[:2000] + ["edit"] + words[2000:])]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = sorted(link_near_duplicates(documents, shingle_words=5, similarity=80).collect())
-    assert [row["component_id"] for row in found] == [k // 2 * 2 for k in range(12)]
+    for region_rows in (2000, 5):  # in one task, and in a region that is too large for one
+        found = sorted(link_near_duplicates(documents, shingle_words=5, similarity=80, region_rows=region_rows).collect())
+        assert [row["component_id"] for row in found] == [k // 2 * 2 for k in range(12)]
 
 
 def test_long_texts_and_their_beginnings_are_linked(spark):
