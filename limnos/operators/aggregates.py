@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from limnos.operators.ranks import with_rank
 
 def count_by(df: DataFrame, keys: Sequence[str] = (), name: str = "n_rows") -> DataFrame:
     """Row counts per group (one row per group), or the total when ``keys`` is empty."""
@@ -108,12 +109,10 @@ def mean_per_year(df: DataFrame, keys: Sequence[str], year: str, value: str) ->
 def key_batches(df: DataFrame, col: str, batch_size: int) -> DataFrame:
     """Sorted distinct codes cut into batches of ``batch_size`` joined by commas.
 
-    The position of each code comes from a global sort; batches are then formed by
-    an ordinary aggregation, so no batch is larger than ``batch_size`` codes.
+    Codes are ranked by many tasks; batches are then formed by an ordinary
+    aggregation, so no batch is larger than ``batch_size`` codes.
     """
-    codes = df.select(col).distinct()
-    w = Window.orderBy(col)
-    pos = codes.withColumn("_pos", F.row_number().over(w))
+    pos = with_rank(df.select(col).distinct(), "_pos", col)
     batched = pos.withColumn("batch", (F.floor((F.col("_pos") - 1) / batch_size) + 1).cast("int"))
     return (batched.groupBy("batch")
             .agg(F.array_sort(F.collect_list(F.struct("_pos", col))).alias("_codes"))

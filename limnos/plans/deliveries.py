@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnos.functions.projection import with_lambert93
 from limnos.functions.scalars import null_sentinel, trim_ws
+from limnos.operators.spatial import spatial_join
 from limnos.sources.geojson import read_layers
 from limnos.sources.service_pages import audit_requests, page_rows
 from limnos.sources.tables import Tables
@@ -35,6 +37,25 @@ def withdrawals(pages: DataFrame, departments: Sequence[str] | None = None,
     return works.join(volumes, "code_ouvrage", "left")
 
 
+def territory_volumes(pages: DataFrame, territories: DataFrame) -> DataFrame:
+    """Water abstracted each year in every territory, by use, and the number of works behind it.
+
+    Works that lie in no territory, have no point or aren't listed are summed up in rows without a
+    territory, so the volumes of any one level of territories and of these rows add up to the whole.
+    A volume is null where none was reported.
+    """
+    points = page_rows(pages, "works", distinct=True).where("longitude IS NOT NULL AND latitude IS NOT NULL").groupBy(
+        "code_ouvrage").agg(F.min(F.struct("longitude", "latitude")).alias("_p"))
+    points = with_lambert93(points.select("code_ouvrage", "_p.*", F.lit(4326).alias("srid")), "longitude", "latitude", "srid")
+    within = spatial_join(points.select("code_ouvrage", "x_l93", "y_l93"), territories, "x_l93", "y_l93", ["code_ouvrage"])
+    # one row for each work, year and use before they are repeated for each territory
+    volumes = page_rows(pages, "volumes", distinct=True).groupBy(
+        "code_ouvrage", F.col("annee").alias("year"), F.col("code_usage").alias("use_code")).agg(F.sum("volume").alias("volume"))
+    return volumes.join(within, "code_ouvrage", "left").groupBy(
+        "territory_id", "territory_type", "territory_code", "year", "use_code").agg(
+        F.sum("volume").alias("volume_m3"), F.count("code_ouvrage").alias("n_works"))
+
+
 def bulletin_ratings(bulletins: DataFrame, stations: DataFrame) -> DataFrame:
     """Expert level and trend ratings of each borehole, one row a month, keyed to its last day.
 
@@ -92,6 +113,12 @@ def run_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return withdrawals(Tables(spark, tables_dir).service_pages)
 
 
+def run_territory_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly volumes of all territories and uses."""
+    t = Tables(spark, tables_dir)
+    return territory_volumes(t.service_pages, t.territories)
+
+
 def run_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Territories of all delivered layer files."""
     return read_layers(Tables(spark, tables_dir).delivery_files)

@@ -9,7 +9,7 @@ when ``lower_bound <= result < upper_bound`` on valid bands of its index.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnos.functions.projection import lambert93_to_wgs84
@@ -18,6 +18,7 @@ from limnos.operators.aggregates import box_stats
 from limnos.operators.joins import band_join_keyed, first_registration
 from limnos.operators.quality import unresolved_report
 from limnos.operators.relational import dedupe_keep_first
+from limnos.operators.ranks import with_rank
 from limnos.operators.spatial import spatial_join
 from limnos.sources.tables import Tables
 
@@ -159,7 +160,7 @@ def site_registration(bio: DataFrame, stations: DataFrame, run_date: str = "2025
         F.min(F.struct("coordonnee_x", "coordonnee_y")).alias("_p"))
     max_id = stations.agg(F.max("station_id")).scalar()
     lon, lat = lambert93_to_wgs84(F.col("_p.coordonnee_x"), F.col("_p.coordonnee_y"))
-    ranked = new.withColumn("_rank", F.row_number().over(Window.orderBy("station_code")))
+    ranked = with_rank(new, "_rank", "station_code")
     return ranked.select(
         (F.coalesce(max_id, F.lit(0)) + F.col("_rank")).cast("long").alias("site_id"),
         "station_code", F.col("_p.coordonnee_x").alias("coord_x"),

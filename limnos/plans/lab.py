@@ -73,6 +73,30 @@ def delivery_history(lab: DataFrame, inserted: DataFrame, stored_before: int = 0
             .select(*HISTORY_COLUMNS))
 
 
+def store_comparison(lab: DataFrame, stored_through: str = "2020-12-31") -> DataFrame:
+    """Analyses of each sample year that the stored table lacks or holds with another limit.
+
+    The stored table has every analysis received by the end of ``stored_through``, as first received; it is
+    compared with each analysis as last received.  Both states of an analysis come out of one aggregation, so
+    neither table is built or sorted.  A year is ``up_to_date`` if nothing in it is new or revised.
+    """
+    limit = F.col("loq").cast("double")
+    # the later delivery is the larger one, and of its limits the smallest counts: they are compared negated
+    states = lab.filter(F.col("result").isNotNull()).groupBy(*ANALYSIS_KEYS).agg(
+        F.min(F.struct(F.isnull("received_at").alias("undated"), "received_at", F.isnull("loq").alias("none"), limit.alias("loq"))).alias("_first"),
+        F.max(F.struct("received_at", F.isnotnull("loq").alias("given"), (-limit).alias("negated"))).alias("_last"))
+    filled = states.select(
+        F.year("sample_date").alias("year"),
+        F.coalesce(F.col("_first.received_at") < F.date_add(F.lit(stored_through).cast("date"), 1), F.lit(False)).alias("_stored"),
+        impute_loq(F.col("_first.loq"), F.col("remark_code"), F.col("result")).eqNullSafe(
+            impute_loq(-F.col("_last.negated"), F.col("remark_code"), F.col("result"))).alias("_equal"))
+    counted = filled.groupBy("year").agg(
+        F.count_if("_stored").alias("n_stored"), F.count(F.lit(1)).alias("n_delivered"),
+        F.count_if(F.col("_stored") & F.col("_equal")).alias("n_equal"),
+        F.count_if(F.col("_stored") & ~F.col("_equal")).alias("n_revised"), F.count_if(~F.col("_stored")).alias("n_new"))
+    return counted.withColumn("up_to_date", (F.col("n_revised") == 0) & (F.col("n_new") == 0))
+
+
 def conform_standard(kept: DataFrame, run_date: str = "2025-01-15",
                      keep_raw: bool = False) -> DataFrame:
     """Fill limits and codes of de-duplicated analyses and conform to the warehouse schema.
@@ -181,6 +205,10 @@ def run_standardize(spark: SparkSession, tables_dir: str, run_date: str = "2025-
     return standardize(Tables(spark, tables_dir).lab_results, run_date)
 
 
+def run_store_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_comparison(Tables(spark, tables_dir).lab_results)
+
+
 def run_q90_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q90_series(Tables(spark, tables_dir).lab_results)
 
@@ -298,3 +326,30 @@ SELECT param_code, year, CAST(bin AS INTEGER) AS bin, any_value(lo) + (bin - 1)
        AS lower, any_value(lo) + bin * any_value(w) AS upper, count(*) AS n
 FROM j GROUP BY param_code, year, bin
 """
+
+# Stored and delivered analyses per sample year.
+STORE_COMPARISON_SQL = """
+WITH k AS (
+  SELECT *, row_number() OVER (PARTITION BY sample_date, sample_code, result, remark_code, param_code, network_code,
+                                 station_code, support_code, fraction_code, unit_code
+                               ORDER BY received_at, loq NULLS LAST) AS a,
+         row_number() OVER (PARTITION BY sample_date, sample_code, result, remark_code, param_code, network_code,
+                              station_code, support_code, fraction_code, unit_code
+                            ORDER BY received_at DESC NULLS LAST, loq NULLS LAST) AS z,
+         CASE WHEN loq IS NOT NULL THEN loq WHEN remark_code IS NULL THEN NULL
+              WHEN remark_code = 1 THEN 0.0 ELSE result END AS filled
+  FROM lab_results WHERE result IS NOT NULL),
+s AS (SELECT * FROM k WHERE a = 1),
+d AS (SELECT * FROM k WHERE z = 1),
+j AS (SELECT year(d.sample_date) AS year, s.received_at < TIMESTAMP '2021-01-01' AS stored,
+             s.filled IS NOT DISTINCT FROM d.filled AS same
+      FROM d JOIN s ON s.sample_date IS NOT DISTINCT FROM d.sample_date AND s.sample_code IS NOT DISTINCT FROM d.sample_code
+       AND s.result = d.result AND s.remark_code IS NOT DISTINCT FROM d.remark_code
+       AND s.param_code IS NOT DISTINCT FROM d.param_code AND s.network_code IS NOT DISTINCT FROM d.network_code
+       AND s.station_code IS NOT DISTINCT FROM d.station_code AND s.support_code IS NOT DISTINCT FROM d.support_code
+       AND s.fraction_code IS NOT DISTINCT FROM d.fraction_code AND s.unit_code IS NOT DISTINCT FROM d.unit_code)
+SELECT year, count(*) FILTER (stored) AS n_stored, count(*) AS n_delivered, count(*) FILTER (stored AND same) AS n_equal,
+       count(*) FILTER (stored AND NOT same) AS n_revised, count(*) FILTER (NOT stored) AS n_new,
+       count(*) FILTER (NOT stored OR NOT same) = 0 AS up_to_date
+FROM j GROUP BY year
+"""

@@ -12,8 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from limnos.functions.projection import lambert93_to_wgs84
 from limnos.operators.joins import unknown_keys
-from limnos.plans import algae, bathing, fish, hydrobiology, invertebrates, lab, levels, nitrate
+from limnos.plans import algae, bathing, fish, hydrobiology, invertebrates, lab, levels, nitrate, trends
 from limnos.session import checkpoint_dir
 from limnos.sinks.exports import delimited_records, export_delimited, export_records, read_records
 from limnos.sinks.stored import log_load, read_all, read_latest_years, store, stored_maximum
@@ -100,6 +101,24 @@ def replay_lab_deliveries(spark: SparkSession, tables_dir: str, warehouse: str |
     return store(lab.delivery_history(t.lab_results, added, *before), f"{home}/lab_delivery_log")
 
 
+def load_trends(spark: SparkSession, tables_dir: str, warehouse: str | None = None, param: str = trends.NITRATE,
+                run_date: str = RUN_DATE) -> DataFrame:
+    """Replace the trend verdict of each site and what goes with it.
+
+    These are the number of sites by verdict, runs of sampled years, the most sampled sites, and the filled daily
+    series with their decomposition.
+    """
+    t, home = Tables(spark, tables_dir), _warehouse(spark, warehouse)
+    verdicts = store(trends.trend_verdicts(t.lab_results, param), f"{home}/trend_verdicts")
+    log_load(verdicts, f"{home}/load_log", "trend_verdicts", run_date)
+    store(trends.verdict_counts(verdicts), f"{home}/trend_verdict_counts")
+    store(trends.sampling_runs(t.lab_results, param), f"{home}/trend_sampling_runs")
+    store(trends.top_sampled(t.lab_results, param), f"{home}/trend_top_sampled")
+    series = store(trends.daily_series(t.lab_results, param), f"{home}/trend_daily_series")
+    store(trends.decompose_series(series), f"{home}/trend_decomposition")
+    return verdicts
+
+
 def load_bathing_water(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                        stored_through: str = SAMPLES_THROUGH, run_date: str = RUN_DATE) -> DataFrame:
     """Append analyses after the stored maximum date; replace sites, seasons, bans and alerts."""
@@ -272,7 +291,9 @@ def prepare_fish_surveys(spark: SparkSession, tables_dir: str, warehouse: str |
     t, home = Tables(spark, tables_dir), _warehouse(spark, warehouse)
     inside = store(fish.points_in_region(t.fish_operations, t.territories).select("ope_id").distinct(),
                    f"{home}/fish_region_operations")
-    for name, rows in {"fish_operations": fish.operation_points(t.fish_operations),
+    longitude, latitude = lambert93_to_wgs84("x_l93", "y_l93")
+    points = fish.operation_points(t.fish_operations).withColumns({"longitude": longitude, "latitude": latitude})
+    for name, rows in {"fish_operations": points,
                        "fish_index_classes": fish.index_classes(t.fish_operations, t.quality_bands)}.items():
         store(rows.join(inside, "ope_id", "left_semi"), f"{home}/{name}")
     classes = fish.abundance_classes(t.fish_catches, t.fish_operations, t.fish_species, t.stations)

@@ -9,11 +9,12 @@ departements, but counts once in statistics).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnos.functions.classify import classify_breaks
 from limnos.operators.joins import first_registration
+from limnos.operators.ranks import with_rank
 from limnos.operators.spatial import spatial_join
 from limnos.sources.tables import Tables
 
@@ -107,7 +108,7 @@ def new_sites(lab: DataFrame, stations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_results"), F.min("sample_date").alias("first_date"),
         F.max("sample_date").alias("last_date"))
     max_id = stations.agg(F.max("station_id")).scalar()
-    ranked = unknown.withColumn("_rank", F.row_number().over(Window.orderBy("station_code")))
+    ranked = with_rank(unknown, "_rank", "station_code")
     return ranked.select(
         (F.coalesce(max_id, F.lit(0)) + F.col("_rank")).cast("long").alias("station_id"),
         "station_code", F.concat(F.lit("Site "), F.col("station_code")).alias("label"),
