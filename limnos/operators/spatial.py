@@ -1,11 +1,12 @@
 """Point-in-polygon joins over territory layers, in planar Lambert-93 metres.
 
-Territory layers are reference data of fixed size: every polygon's bounding box is
-cut into square grid cells and the (small) cell table is broadcast.  Each point
-computes its one cell and joins on it with an equi-join, so a point is only tested
-against polygons whose box covers its cell -- never against every polygon.  The
-exact test is a ray-casting parity count with an on-edge check, written with
-Spark's higher-order array functions so it runs in the JVM.
+Every polygon's bounding box is cut into square grid cells.  Each point computes its
+one cell and joins on it with an equi-join, so a point is only tested against
+polygons whose box covers its cell -- never against every polygon.  The exact test is
+a ray-casting parity count with an on-edge check, written with Spark's higher-order
+array functions so it runs in the JVM.  The ray runs towards +x, so a cell keeps only
+the edges level with it that don't end left of it.  Spark broadcasts the cells where
+they are small enough, and shuffles both sides by cell where not.
 
 Polygons are ``array<array<array<struct<x,y>>>>``: polygons -> rings (first the
 outer ring, then holes) -> closed vertex lists.  A point is inside a territory
@@ -64,7 +65,7 @@ def polygon_contains(outer_edges: Column, hole_edges: Column, px: Column, py: Co
 def polygon_cells(territories: DataFrame, attrs: Sequence[str], cell: float = DEFAULT_CELL,
                   polygons_col: str = "polygons") -> DataFrame:
     """One row per (territory polygon, grid cell its bounding box touches), carrying
-    the polygon's bounding box and its outer and hole edges, computed once."""
+    the polygon's bounding box and the outer and hole edges that a ray from the cell can meet."""
     parts = territories.select(*attrs, F.posexplode(polygons_col).alias("_part", "_rings"))
     outer = F.col("_rings")[0]
     xs = F.transform(outer, lambda v: v["x"])
@@ -75,12 +76,21 @@ def polygon_cells(territories: DataFrame, attrs: Sequence[str], cell: float = DE
                     ring_edges).alias("_holes"),
         F.array_min(xs).alias("_minx"), F.array_max(xs).alias("_maxx"),
         F.array_min(ys).alias("_miny"), F.array_max(ys).alias("_maxy"))
-    c = F.lit(cell)
+    c, tol = F.lit(cell), EDGE_TOLERANCE
+
+    def keep(needed):
+        return {"_outer": F.filter("_outer", needed), "_holes": F.transform("_holes", lambda hole: F.filter(hole, needed))}
+
+    level = lambda e: ((F.greatest(e["ay"], e["by"]) >= F.col("_tcy") * c - tol)
+                       & (F.least(e["ay"], e["by"]) <= (F.col("_tcy") + 1) * c + tol))
+    ahead = lambda e: F.greatest(e["ax"], e["bx"]) >= F.col("_tcx") * c - tol
     return (boxed
+            .withColumn("_tcy", F.explode(F.sequence(F.floor(F.col("_miny") / c).cast("long"),
+                                                     F.floor(F.col("_maxy") / c).cast("long"))))
+            .withColumns(keep(level))
             .withColumn("_tcx", F.explode(F.sequence(F.floor(F.col("_minx") / c).cast("long"),
                                                      F.floor(F.col("_maxx") / c).cast("long"))))
-            .withColumn("_tcy", F.explode(F.sequence(F.floor(F.col("_miny") / c).cast("long"),
-                                                     F.floor(F.col("_maxy") / c).cast("long")))))
+            .withColumns(keep(ahead)))
 
 
 def spatial_join(points: DataFrame, territories: DataFrame, x: str, y: str,
@@ -93,7 +103,7 @@ def spatial_join(points: DataFrame, territories: DataFrame, x: str, y: str,
     territory with null attributes.  A point on an edge shared by two territories
     matches both.  Points with a null coordinate match nothing.
     """
-    cells = F.broadcast(polygon_cells(territories, list(attrs), cell))
+    cells = polygon_cells(territories, list(attrs), cell)
     c = F.lit(cell)
     # Missing coordinates become NaN with a null cell, and cells match null-safely:
     # such a point matches no territory cell.  Keeping the located coordinates
