@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnos.operators.ranks import with_rank
 
-def count_by(df: DataFrame, keys: Sequence[str] = (), name: str = "n_rows") -> DataFrame:
-    """Row counts per group (one row per group), or the total when ``keys`` is empty."""
-    if keys:
-        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return df.agg(F.count(F.lit(1)).alias(name))
+#: Quantile sketches misplace a value by at most one part in so many.
+SKETCH_ACCURACY = 1000
 
 
 def count_distinct_with_null(c: Column | str) -> Column:
@@ -22,26 +21,6 @@ def count_distinct_with_null(c: Column | str) -> Column:
     return F.count_distinct(F.struct(c))
 
 
-def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str,
-                      name: str = "n_distinct", skip_nulls: bool = False) -> DataFrame:
-    """Exact distinct count of ``col`` per group; a null is a value unless skipped."""
-    expr = F.count_distinct(F.col(col)) if skip_nulls else count_distinct_with_null(col)
-    return df.groupBy(*keys).agg(expr.alias(name))
-
-
-def conditional_counts(df: DataFrame, keys: Sequence[str],
-                       conditions: Mapping[str, Column]) -> DataFrame:
-    """Rows meeting each condition, per group (``count_if``; null counts as false)."""
-    return df.groupBy(*keys).agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
-                                   for name, cond in conditions.items()])
-
-
-def collapse_except(df: DataFrame, cols: Mapping[str, Column]) -> DataFrame:
-    """Group by every column not in ``cols`` and aggregate those with the given exprs."""
-    others = [c for c in df.columns if c not in cols]
-    return df.groupBy(*others).agg(*[expr.alias(name) for name, expr in cols.items()])
-
-
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: Mapping[str, float]) -> DataFrame:
     """Exact quantiles with linear interpolation at position ``1 + p (n - 1)``.
@@ -51,21 +30,38 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     row.  A running count over the distinct values (window sorted within each
     group, spilling to disk when large) gives each value's rank span; each
     quantile then reads the two bracketing values.  Nulls are ignored.
-    Output: ``keys``, ``n`` and one column per entry of ``probs``.
+    Output: ``keys``, ``n`` and one column per entry of ``probs``.  One task sorts the
+    distinct values of a group; ``selected_quantiles`` is for few, large groups.
     """
-    vc = (df.filter(F.col(value).isNotNull())
-          .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
+    vc = _value_counts(df, keys, value)
     w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     w_all = Window.partitionBy(*keys)
     ranked = vc.withColumns({"_cum": F.sum("_c").over(w_run), "_n": F.sum("_c").over(w_all)})
+    return _read_quantiles(ranked, keys, value, probs)
+
+
+def _value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows for each distinct value of a group, as ``_c``."""
+    return (df.filter(F.col(value).isNotNull())
+            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
+
+
+def _positions(p: float) -> tuple[Column, Column, Column]:
+    """Places of the two values around quantile ``p`` of ``_n`` values, and how far it lies between them."""
+    h = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
+    lo = F.floor(h)
+    return lo, F.least(lo + 1, F.col("_n")), h - lo
+
+
+def _read_quantiles(ranked: DataFrame, keys: Sequence[str], value: str,
+                    probs: Mapping[str, float]) -> DataFrame:
+    """Quantiles from values with ``_cum``, the number of values up to each, and ``_n``, that of all."""
     aggs = [F.first("_n").alias("n")]
     for name, p in probs.items():
-        h = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
-        lo = F.floor(h)
-        hi = F.least(lo + 1, F.col("_n"))
+        lo, hi, between = _positions(p)
         aggs += [F.min(F.when(F.col("_cum") >= lo, F.col(value))).alias(f"_{name}_lo"),
                  F.min(F.when(F.col("_cum") >= hi, F.col(value))).alias(f"_{name}_hi"),
-                 F.first(h - lo).alias(f"_{name}_f")]
+                 F.first(between).alias(f"_{name}_f")]
     out = ranked.groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys] + [F.col("n").cast("long").alias("n")]
     for name in probs:
@@ -74,6 +70,40 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     return out.select(*cols)
 
 
+def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where null equals null; of the two copies of the keys, the left one stays."""
+    right = right.withColumnsRenamed({k: f"_m_{k}" for k in keys})
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in keys))
+    return left.join(right, same, how).drop(*(f"_m_{k}" for k in keys))
+
+
+def selected_quantiles(df: DataFrame, keys: Sequence[str], value: str,
+                       probs: Mapping[str, float]) -> DataFrame:
+    """The same as ``exact_quantiles``, for groups that no single task should sort.
+
+    A quantile sketch gives each group a few cut points close around the wanted places.  The
+    values between two cut points are counted, which tells exactly between which of them each
+    wanted place lies; only the values there are ranked.  They are about ``4 / SKETCH_ACCURACY``
+    of a group.  A poor sketch makes that more, never the result wrong.
+    """
+    near = 2.0 / SKETCH_ACCURACY
+    shares = sorted({min(1.0, max(0.0, p + side)) for p in probs.values() for side in (-near, near)})
+    cuts = (df.filter(F.col(value).isNotNull()).groupBy(*keys)
+            .agg(F.percentile_approx(value, shares, SKETCH_ACCURACY).alias("_cuts")))
+    placed = _match(_value_counts(df, keys, value), cuts, keys).withColumn(
+        "_part", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))).drop("_cuts")
+    by_part = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    parts = placed.groupBy(*keys, "_part").agg(F.sum("_c").alias("_in")).withColumns({
+        "_upto": F.sum("_in").over(by_part), "_n": F.sum("_in").over(Window.partitionBy(*keys))})
+    before = F.col("_upto") - F.col("_in")
+    wanted = reduce(or_, ((before < place) & (place <= F.col("_upto"))
+                          for p in probs.values() for place in _positions(p)[:2]))
+    found = parts.where(wanted).select(*keys, "_part", before.alias("_before"), "_n")
+    within = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = _match(placed, found, [*keys, "_part"]).withColumn("_cum", F.col("_before") + F.sum("_c").over(within))
+    return _read_quantiles(ranked, keys, value, probs)
+
+
 def season_rollup(df: DataFrame, keys: Sequence[str], month_col: str, value: str,
                   seasons: Mapping[str, Sequence[int] | None]) -> DataFrame:
     """Count, sum, max and mean per group for overlapping seasons in one pass.
@@ -146,7 +176,7 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     The whisker pass joins the per-group fences (one row per group) back to the
     values and aggregates again; no group is collected.
     """
-    q = exact_quantiles(df, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = selected_quantiles(df, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = q.select(*keys, (F.col("q1") - 1.5 * F.col("iqr")).alias("_lf"),
                       (F.col("q3") + 1.5 * F.col("iqr")).alias("_uf"))

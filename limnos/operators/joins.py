@@ -1,4 +1,4 @@
-"""Join operators: lookups, anti/semi joins, band (range) joins and fan-outs.
+"""Join operators: first registrations, keys found nowhere and class bands.
 
 Broadcast hints are only placed on reference tables whose size is fixed by
 definition (class bands, territory layers, species lists, small inline mappings).
@@ -12,21 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame,
-                        on: Sequence[str] | Mapping[str, str]) -> Column:
-    """``left.k <=> right.k`` for every key (null equals null)."""
-    pairs = on.items() if isinstance(on, Mapping) else [(k, k) for k in on]
-    cond = None
-    for lk, rk in pairs:
-        c = left[lk].eqNullSafe(right[rk])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def first_registration(stations: DataFrame, code_col: str = "station_code",
                        attrs: Sequence[str] = (), kind: str | None = None,
                        id_col: str = "station_id") -> DataFrame:
@@ -44,39 +33,6 @@ def first_registration(stations: DataFrame, code_col: str = "station_code",
                     *[F.col(f"_r.{a}").alias(a) for a in attrs]))
 
 
-def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str] | Mapping[str, str],
-           null_safe: bool = True, broadcast: bool = False, suffix: str = "_dim") -> DataFrame:
-    """Left equi-join on one or several (possibly renamed) keys.
-
-    Null keys match null keys unless ``null_safe`` is False (SQL semantics).
-    Non-key columns of ``dim`` that clash with ``df`` get ``suffix``.
-    """
-    pairs = list(on.items()) if isinstance(on, Mapping) else [(k, k) for k in on]
-    right_keys = {rk for _, rk in pairs}
-    renames = {c: f"{c}{suffix}" for c in dim.columns
-               if c in df.columns and c not in right_keys}
-    key_renames = {rk: f"_k_{i}" for i, (_, rk) in enumerate(pairs)}
-    d = dim.withColumnsRenamed({**renames, **key_renames})
-    if broadcast:
-        d = F.broadcast(d)
-    cond = None
-    for i, (lk, _) in enumerate(pairs):
-        c = (df[lk].eqNullSafe(d[f"_k_{i}"]) if null_safe else df[lk] == d[f"_k_{i}"])
-        cond = c if cond is None else cond & c
-    out = df.join(d, cond, "left")
-    return out.drop(*[f"_k_{i}" for i in range(len(pairs))])
-
-
-def inner_match(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner equi-join (SQL semantics), many-to-many allowed."""
-    return a.join(b, list(on), "inner")
-
-
-def full_match(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Full outer join with the keys coalesced into single columns."""
-    return a.join(b, list(on), "full")
-
-
 def unknown_keys(df: DataFrame, dim: DataFrame, on: Sequence[str] | Mapping[str, str],
                  null_safe: bool = False) -> DataFrame:
     """Rows of ``df`` whose key occurs nowhere in ``dim`` (anti-join)."""
@@ -89,36 +45,6 @@ def unknown_keys(df: DataFrame, dim: DataFrame, on: Sequence[str] | Mapping[str,
     return df.join(d, cond, "left_anti")
 
 
-def keep_keys(df: DataFrame, keys: DataFrame, on: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys`` (semi-join)."""
-    pairs = list(on.items()) if isinstance(on, Mapping) else [(k, k) for k in on]
-    d = keys.select(*[F.col(rk).alias(f"_k_{i}") for i, (_, rk) in enumerate(pairs)])
-    cond = None
-    for i, (lk, _) in enumerate(pairs):
-        c = df[lk] == d[f"_k_{i}"]
-        cond = c if cond is None else cond & c
-    return df.join(d, cond, "left_semi")
-
-
-def natural_lookup(df: DataFrame, dim: DataFrame) -> DataFrame:
-    """Left join on every shared column name."""
-    shared = [c for c in df.columns if c in dim.columns]
-    return df.join(dim, shared, "left")
-
-
-def resolve_dimensions(df: DataFrame, specs: Sequence[tuple[DataFrame, str, str, str]]) -> DataFrame:
-    """Replace business codes by surrogate ids through a chain of left lookups.
-
-    Each spec is ``(dim, code_col_in_df, code_col_in_dim, id_col)``; the dimension
-    must hold one row per code.  A miss gives a null id.
-    """
-    out = df
-    for dim, left_code, dim_code, id_col in specs:
-        d = dim.select(F.col(dim_code).alias("_code"), F.col(id_col))
-        out = out.join(d, out[left_code] == d["_code"], "left").drop("_code")
-    return out
-
-
 def band_join_keyed(df: DataFrame, bands: DataFrame, key: str, value: str,
                     band_key: str = "param_code", lo: str = "lower_bound",
                     hi: str = "upper_bound", how: str = "inner",
@@ -134,45 +60,3 @@ def band_join_keyed(df: DataFrame, bands: DataFrame, key: str, value: str,
     b = F.broadcast(b)
     cond = (df[key] == b[band_key]) & (b[lo] <= df[value]) & (df[value] < b[hi])
     return df.join(b, cond, how)
-
-
-def band_join_global(df: DataFrame, bands: DataFrame, value: str,
-                     lo: str = "lower_bound", hi: str = "upper_bound",
-                     how: str = "left") -> DataFrame:
-    """Band for a value with ``lo < value <= hi`` against a small fixed band list.
-
-    Without an equi-key this is a broadcast nested-loop join; the band list is a
-    handful of rows, so each fact row is compared with those few bands only.
-    """
-    b = F.broadcast(bands)
-    cond = (b[lo] < df[value]) & (df[value] <= b[hi])
-    return df.join(b, cond, how)
-
-
-def expand_to_territories(df: DataFrame, bridge: DataFrame, on: str,
-                          bridge_on: str | None = None, how: str = "inner") -> DataFrame:
-    """Repeat each row for every territory its site belongs to (intended fan-out)."""
-    bridge_on = bridge_on or on
-    b = bridge.withColumnRenamed(bridge_on, "_site") if bridge_on != on else bridge
-    key = "_site" if bridge_on != on else on
-    if key == on:
-        return df.join(b, on, how)
-    return df.join(b, df[on] == b[key], how).drop(key)
-
-
-def lookup_normalized(df: DataFrame, dim: DataFrame, left: Column, right: Column,
-                      how: str = "left") -> DataFrame:
-    """Join on cleaned keys, e.g. hyphens removed on one side, a prefix on the other."""
-    l2 = df.withColumn("_lk", left)
-    r2 = dim.withColumn("_rk", right)
-    return l2.join(r2, l2["_lk"] == r2["_rk"], how).drop("_lk", "_rk")
-
-
-def attach_calendar(df: DataFrame, date_col: str) -> DataFrame:
-    """Add ``date_id`` (yyyyMMdd), month label (yyyy-MM) and month-end date."""
-    d = F.col(date_col)
-    return df.withColumns({
-        "date_id": F.date_format(d, "yyyyMMdd").cast("int"),
-        "month_label": F.date_format(d, "yyyy-MM"),
-        "month_end": F.last_day(d),
-    })

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnos.operators.aggregates import count_distinct_with_null, exact_quantiles
+from limnos.operators.aggregates import count_distinct_with_null, selected_quantiles
 
 
 def load_summary(df: DataFrame, distinct_cols: Mapping[str, str], date_col: str,
@@ -47,18 +47,14 @@ def unresolved_report(df: DataFrame, dims: Mapping[str, tuple[Column, Column]])
 
     ``dims`` maps a dimension name to ``(failed_condition, offending_code)``.  The
     code lists hold distinct codes of a dimension, which are bounded by that code
-    list, not by the row count.
+    list, not by the row count.  ``df`` is read once for all dimensions.
     """
-    parts = []
-    for name, (failed, code) in dims.items():
-        parts.append(df.agg(
-            F.lit(name).alias("dimension"),
-            F.count_if(F.coalesce(failed, F.lit(False))).alias("n_rows"),
-            F.array_sort(F.collect_set(F.when(failed, code))).alias("codes")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = df.agg(*(expr for name, (failed, code) in dims.items() for expr in (
+        F.count_if(F.coalesce(failed, F.lit(False))).alias(f"{name}_rows"),
+        F.array_sort(F.collect_set(F.when(failed, code))).alias(f"{name}_codes"))))
+    return found.select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("dimension"), F.col(f"{name}_rows").alias("n_rows"), F.col(f"{name}_codes").alias("codes"))
+        for name in dims))))
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -75,20 +71,7 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.count_if(F.col("value").isNull()).alias("n_null"),
         F.min("value").alias("min"), F.avg("value").alias("mean"),
         F.max("value").alias("max"))
-    q = exact_quantiles(stacked, ["column_name"], "value",
-                        {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+    q = selected_quantiles(stacked, ["column_name"], "value",
+                           {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
     return basic.join(q, "column_name", "left").select(
         "column_name", "n_rows", "n_null", "min", "q1", "median", "q3", "mean", "max")
-
-
-def compare_tables(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows that differ between two tables, ignoring row and column order.
-
-    Returns ``side`` ('left_only' / 'right_only') plus the columns; empty when equal.
-    The schemas must hold the same column names.
-    """
-    if sorted(a.columns) != sorted(b.columns):
-        raise ValueError(f"column sets differ: {sorted(a.columns)} vs {sorted(b.columns)}")
-    b2 = b.select(*a.columns)
-    return (a.exceptAll(b2).withColumn("side", F.lit("left_only"))
-            .unionByName(b2.exceptAll(a).withColumn("side", F.lit("right_only"))))

@@ -130,19 +130,6 @@ def spatial_join(points: DataFrame, territories: DataFrame, x: str, y: str,
     return points.join(hits, list(key), "left")
 
 
-def within_region(points: DataFrame, territories: DataFrame, x: str, y: str,
-                  key: Sequence[str], territory_type: str | None = "departement",
-                  codes: Sequence[str] | None = None) -> DataFrame:
-    """Points inside (or on the edge of) chosen territories; semi-join on the match."""
-    t = territories
-    if territory_type:
-        t = t.filter(F.col("territory_type") == territory_type)
-    if codes:
-        t = t.filter(F.col("territory_code").isin(list(codes)))
-    hits = spatial_join(points.select(*key, x, y), t, x, y, key, how="inner").select(*key)
-    return points.join(hits.distinct(), list(key), "left_semi")
-
-
 def build_territory_bridge(sites: DataFrame, territories: DataFrame, x: str = "coord_x",
                            y: str = "coord_y", key: Sequence[str] = ("station_id",)) -> DataFrame:
     """Many-to-many site-territory table over every territory level."""

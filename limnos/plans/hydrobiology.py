@@ -68,36 +68,43 @@ def hydrobiology_load(bio: DataFrame, stations: DataFrame, bands: DataFrame) ->
     return resolved_rows(bio, stations, bands).select(*LOAD_COLUMNS)
 
 
+def only_classed(resolved: DataFrame) -> DataFrame:
+    """Of ``resolved_rows``, those of classed indices inside a valid band."""
+    return resolved.filter(F.col("class_id").isNotNull() & F.col("sample_date").isNotNull()
+                           & F.col("code_indice").isin(list(CLASSED_INDICES)))
+
+
 def classed_rows(bio: DataFrame, bands: DataFrame) -> DataFrame:
-    """Rows of classed indices inside a valid band (others dropped)."""
+    """The same rows without their sites, straight from the results."""
     rows = analysis_rows(bio).filter(F.col("result").isNotNull() & F.col("sample_date").isNotNull()
                                      & F.col("code_indice").isin(list(CLASSED_INDICES)))
+    rows = rows.withColumn("qualification", F.col("code_qualification").try_cast("int"))
     b = bands.select(F.col("param_code").alias("_bp"), "class_id", "lower_bound", "upper_bound",
                      "valid")
     return band_join_keyed(rows, b, "code_indice", "result", band_key="_bp", how="inner")
 
 
-def annual_class(bio: DataFrame, bands: DataFrame) -> DataFrame:
+def annual_class(classed: DataFrame) -> DataFrame:
     """Worst class, mean value and highest qualification per site, index and year."""
-    return classed_rows(bio, bands).groupBy(
+    return classed.groupBy(
         "station_code", "code_indice", F.year("sample_date").alias("year")).agg(
         F.max("class_id").alias("class_id"), F.avg("result").alias("mean_result"),
-        F.max(F.col("code_qualification").try_cast("int")).alias("max_qualification"))
+        F.max("qualification").alias("max_qualification"))
 
 
-def overall_class(bio: DataFrame, bands: DataFrame) -> DataFrame:
+def overall_class(classed: DataFrame) -> DataFrame:
     """Worst class among the classed indices per site and year."""
-    return classed_rows(bio, bands).groupBy(
+    return classed.groupBy(
         "station_code", F.year("sample_date").alias("year")).agg(
         F.max("class_id").alias("overall_class_id")).withColumn("series", F.lit(OVERALL_SERIES))
 
 
-def series_rows(bio: DataFrame, bands: DataFrame) -> DataFrame:
+def series_rows(annual: DataFrame, overall: DataFrame, bio: DataFrame) -> DataFrame:
     """Yearly series per site: class, index value and qualification per index, and
-    the overall class.  Labels use the smallest label text of each index code."""
+    the overall class.  Labels use the smallest label text of each index code in ``bio``."""
     labels = bio.groupBy("code_indice").agg(F.min("libelle_support").alias("_sup"),
                                             F.min("libelle_indice").alias("_ind"))
-    ann = annual_class(bio, bands).join(labels, "code_indice", "left")
+    ann = annual.join(labels, "code_indice", "left")
     per_index = ann.select("station_code", "year", F.explode(F.array(
         F.struct(F.concat(F.lit("Classe - "), F.col("_sup")).alias("series"),
                  F.col("class_id").cast("double").alias("result")),
@@ -109,9 +116,14 @@ def series_rows(bio: DataFrame, bands: DataFrame) -> DataFrame:
     )).alias("_s")).select("station_code", "year", "_s.series", "_s.result")
     per_index = per_index.groupBy("station_code", "series", "year").agg(
         F.max("result").alias("result"))
-    overall = overall_class(bio, bands).select(
-        "station_code", "series", "year", F.col("overall_class_id").cast("double").alias("result"))
-    return per_index.unionByName(overall)
+    return per_index.unionByName(overall.select(
+        "station_code", "series", "year", F.col("overall_class_id").cast("double").alias("result")))
+
+
+def yearly_series(bio: DataFrame, bands: DataFrame) -> DataFrame:
+    """``series_rows`` straight from the results."""
+    classed = classed_rows(bio, bands)
+    return series_rows(annual_class(classed), overall_class(classed), bio)
 
 
 def site_points(stations: DataFrame) -> DataFrame:
@@ -121,8 +133,7 @@ def site_points(stations: DataFrame) -> DataFrame:
     return pts.filter(F.col("coord_x").isNotNull() & F.col("coord_y").isNotNull())
 
 
-def territory_series(bio: DataFrame, bands: DataFrame, stations: DataFrame,
-                     territories: DataFrame) -> DataFrame:
+def territory_series(rows: DataFrame, stations: DataFrame, territories: DataFrame) -> DataFrame:
     """Series rows repeated for every territory containing the site (intended fan-out).
 
     Sites are located once (one point-in-polygon test per site) and the series
@@ -131,15 +142,14 @@ def territory_series(bio: DataFrame, bands: DataFrame, stations: DataFrame,
     pts = site_points(stations).select("station_code", "coord_x", "coord_y")
     bridge = spatial_join(pts, territories, "coord_x", "coord_y", ["station_code"],
                           attrs=("territory_id", "territory_type", "territory_code"))
-    rows = series_rows(bio, bands)
     return rows.join(bridge.select("station_code", "territory_type", "territory_code"),
                      "station_code", "inner").select(
         "territory_type", "territory_code", "station_code", "year", "series", "result")
 
 
-def series_export(bio: DataFrame, bands: DataFrame, years=EXPORT_YEARS) -> DataFrame:
+def series_export(rows: DataFrame, years=EXPORT_YEARS) -> DataFrame:
     """One row per series and site, one named column per year."""
-    rows = series_rows(bio, bands).filter(F.col("result").isNotNull())
+    rows = rows.filter(F.col("result").isNotNull())
     wide = rows.groupBy("series", "station_code").pivot("year", list(years)).agg(
         F.max("result"))
     return wide.select("series", "station_code",
@@ -169,10 +179,9 @@ def site_registration(bio: DataFrame, stations: DataFrame, run_date: str = "2025
         F.lit("bio_results").alias("source"), F.lit(run_date).cast("date").alias("updated_on"))
 
 
-def unresolved_codes(bio: DataFrame, stations: DataFrame, bands: DataFrame) -> DataFrame:
-    """Failed lookups per dimension (site, unit, class) over the loaded rows."""
-    rows = resolved_rows(bio, stations, bands)
-    return unresolved_report(rows, {
+def unresolved_codes(resolved: DataFrame) -> DataFrame:
+    """Failed lookups per dimension (site, unit, class) over ``resolved_rows``."""
+    return unresolved_report(resolved, {
         "site": (F.col("site_id").isNull(), F.col("station_code")),
         "unit": (F.col("unit_id").isNull(), F.col("unite_indice")),
         "class": (F.col("class_id").isNull() & F.col("code_indice").isin(list(CLASSED_INDICES)),
@@ -221,7 +230,6 @@ def index_box_stats(bio: DataFrame) -> DataFrame:
     return box_stats(v, ["code_indice"], "v")
 
 
-
 def run_hydrobiology_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return hydrobiology_load(t.bio_results, t.stations, t.quality_bands)
@@ -229,22 +237,22 @@ def run_hydrobiology_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_annual_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return annual_class(t.bio_results, t.quality_bands)
+    return annual_class(classed_rows(t.bio_results, t.quality_bands))
 
 
 def run_overall_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return overall_class(t.bio_results, t.quality_bands)
+    return overall_class(classed_rows(t.bio_results, t.quality_bands))
 
 
 def run_territory_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return territory_series(t.bio_results, t.quality_bands, t.stations, t.territories)
+    return territory_series(yearly_series(t.bio_results, t.quality_bands), t.stations, t.territories)
 
 
 def run_series_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return series_export(t.bio_results, t.quality_bands)
+    return series_export(yearly_series(t.bio_results, t.quality_bands))
 
 
 def run_site_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +262,7 @@ def run_site_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_unresolved_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return unresolved_codes(t.bio_results, t.stations, t.quality_bands)
+    return unresolved_codes(resolved_rows(t.bio_results, t.stations, t.quality_bands))
 
 
 def run_append_new(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ def latest_month_report(readings: DataFrame, stations: DataFrame) -> DataFrame:
     The latest date is a scalar subquery evaluated once; repeats are kept.
     """
     latest = readings.agg(F.max("date_mesure")).scalar()
-    month_rows = readings.filter(F.trunc("date_mesure", "month") == F.trunc(latest, "month"))
+    # the bare date is compared, so that the filter reaches the scan
+    month_rows = readings.filter(F.col("date_mesure") >= F.trunc(latest, "month"))
     return month_rows.join(borehole_attributes(stations), "code_bss", "inner").select(
         "code_bss", from_epoch_ms("timestamp_mesure").alias("measured_at"),
         F.col("profondeur_nappe").alias("depth"), F.col("niveau_nappe_eau").alias("level_ngf"),

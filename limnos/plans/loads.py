@@ -149,21 +149,27 @@ def export_bathing_bans(spark: SparkSession, tables_dir: str, warehouse: str | N
 
 def load_hydrobiology(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                       run_date: str = RUN_DATE) -> DataFrame:
-    """Append index results whose key isn't stored; register sites, report codes, publish series."""
+    """Append index results whose key isn't stored; register sites, report codes, publish series.
+
+    The delivered results are cleaned, resolved and classed once; all other tables come from those rows.
+    """
     t, home = Tables(spark, tables_dir), _warehouse(spark, warehouse)
-    rows = hydrobiology.hydrobiology_load(t.bio_results, t.stations, t.quality_bands)
+    resolved = store(hydrobiology.resolved_rows(t.bio_results, t.stations, t.quality_bands).select(
+        *hydrobiology.LOAD_COLUMNS, "unite_indice"), f"{home}/resolved_results")
+    rows = resolved.select(*hydrobiology.LOAD_COLUMNS)
     stored = read_all(spark, f"{home}/index_results")
     if stored is not None:
         rows = unknown_keys(rows, stored, hydrobiology.APPEND_KEY, null_safe=True)
     added = store(rows, f"{home}/index_results")
     log_load(added, f"{home}/load_log", "index_results", run_date)
     register_hydrobiology_sites(spark, tables_dir, home, run_date)
-    store(hydrobiology.unresolved_codes(t.bio_results, t.stations, t.quality_bands), f"{home}/unresolved_codes")
-    store(hydrobiology.annual_class(t.bio_results, t.quality_bands), f"{home}/annual_classes")
-    store(hydrobiology.overall_class(t.bio_results, t.quality_bands), f"{home}/overall_classes")
-    store(hydrobiology.territory_series(t.bio_results, t.quality_bands, t.stations, t.territories),
-          f"{home}/territory_series")
-    export_hydrobiology_series(spark, tables_dir, home, run_date)
+    store(hydrobiology.unresolved_codes(resolved), f"{home}/unresolved_codes")
+    classed = hydrobiology.only_classed(resolved)
+    annual = store(hydrobiology.annual_class(classed), f"{home}/annual_classes")
+    overall = store(hydrobiology.overall_class(classed), f"{home}/overall_classes")
+    series = hydrobiology.series_rows(annual, overall, t.bio_results)
+    store(hydrobiology.territory_series(series, t.stations, t.territories), f"{home}/territory_series")
+    _export_series(series, home, run_date)
     return added
 
 
@@ -191,8 +197,12 @@ def register_hydrobiology_sites(spark: SparkSession, tables_dir: str, warehouse:
 def export_hydrobiology_series(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                                run_date: str = RUN_DATE) -> DataFrame:
     """Store the yearly series, one column per year, and export each series to a folder of its own."""
-    t, home = Tables(spark, tables_dir), _warehouse(spark, warehouse)
-    wide = store(hydrobiology.series_export(t.bio_results, t.quality_bands), f"{home}/series_by_year")
+    t = Tables(spark, tables_dir)
+    return _export_series(hydrobiology.yearly_series(t.bio_results, t.quality_bands), _warehouse(spark, warehouse), run_date)
+
+
+def _export_series(series: DataFrame, home: str, run_date: str) -> DataFrame:
+    wide = store(hydrobiology.series_export(series), f"{home}/series_by_year")
     export_delimited(wide, _export_folder(home, "series", run_date), by=["series"])
     return wide
 
@@ -221,16 +231,15 @@ def export_invertebrates(spark: SparkSession, tables_dir: str, warehouse: str |
 
 def load_nitrate(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                  run_date: str = RUN_DATE) -> DataFrame:
-    """Store nitrate results of the region with their yearly statistics, site classes and new sites."""
+    """Store nitrate results of the region; yearly statistics and site classes come from the stored rows."""
     t, home = Tables(spark, tables_dir), _warehouse(spark, warehouse)
-    tables = (t.lab_results, t.stations, t.territories)
-    saved = store(nitrate.nitrate_load(*tables), f"{home}/nitrate_results")
+    saved = store(nitrate.nitrate_load(t.lab_results, t.stations, t.territories), f"{home}/nitrate_results")
     log_load(saved, f"{home}/load_log", "nitrate_results", run_date)
     for name, job in {"nitrate_sample_counts": nitrate.yearly_sample_counts,
                       "nitrate_annual_stats": nitrate.annual_stats,
                       "nitrate_status": nitrate.status_counts,
                       "nitrate_site_classes": nitrate.site_class}.items():
-        store(job(*tables), f"{home}/{name}")
+        store(job(saved), f"{home}/{name}")
     register_nitrate_sites(spark, tables_dir, home)
     return saved
 

@@ -49,7 +49,11 @@ def nitrate_load(lab: DataFrame, stations: DataFrame, territories: DataFrame) ->
 
 
 def in_region_rows(lab: DataFrame, stations: DataFrame, territories: DataFrame) -> DataFrame:
-    """Nitrate rows of in-region sites, each row once."""
+    """Nitrate rows of in-region sites, each row once.
+
+    The reports below take these rows or those of ``nitrate_load``: a site in two departements has all its
+    rows twice there, which changes no distinct count, daily mean or maximum.
+    """
     codes = located_sites(stations, territories).select("station_code").distinct()
     return nitrate_rows(lab).join(codes, "station_code", "left_semi")
 
@@ -59,25 +63,23 @@ def daily_values(rows: DataFrame) -> DataFrame:
         .withColumn("year", F.year("sample_date"))
 
 
-def yearly_sample_counts(lab: DataFrame, stations: DataFrame, territories: DataFrame) -> DataFrame:
-    rows = in_region_rows(lab, stations, territories)
+def yearly_sample_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(F.year("sample_date").alias("year")).agg(
         F.count_distinct("station_code", "sample_date").alias("n_samples"),
         F.count_distinct("station_code").alias("n_sites"))
 
 
-def annual_stats(lab: DataFrame, stations: DataFrame, territories: DataFrame) -> DataFrame:
+def annual_stats(rows: DataFrame) -> DataFrame:
     """Daily-averaged min, max, mean, sample days and days above 50 mg/l per site-year."""
-    d = daily_values(in_region_rows(lab, stations, territories))
+    d = daily_values(rows)
     return d.groupBy("station_code", "year").agg(
         F.min("value").alias("min_value"), F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"), F.count(F.lit(1)).alias("n_days"),
         F.count_if(F.col("value") > GOOD_STATUS_LIMIT).alias("n_over_50"))
 
 
-def status_counts(lab: DataFrame, stations: DataFrame, territories: DataFrame) -> DataFrame:
+def status_counts(rows: DataFrame) -> DataFrame:
     """Sites monitored, assessed and in good status per year."""
-    rows = in_region_rows(lab, stations, territories)
     monitored = rows.groupBy(F.year("sample_date").alias("year")).agg(
         F.count_distinct("station_code").alias("n_monitored"))
     yearly = daily_values(rows).groupBy("station_code", "year").agg(
@@ -90,9 +92,9 @@ def status_counts(lab: DataFrame, stations: DataFrame, territories: DataFrame) -
         F.coalesce("n_good", F.lit(0)).alias("n_good"))
 
 
-def site_class(lab: DataFrame, stations: DataFrame, territories: DataFrame) -> DataFrame:
+def site_class(rows: DataFrame) -> DataFrame:
     """Nitrate class of each in-region site from its highest result."""
-    mx = in_region_rows(lab, stations, territories).groupBy("station_code").agg(
+    mx = rows.groupBy("station_code").agg(
         F.max("result").alias("max_result"))
     label = classify_breaks("max_result", CLASS_BREAKS, CLASS_LABELS, right_closed=False)
     rank = classify_breaks("max_result", CLASS_BREAKS, list(range(1, 6)), right_closed=False)
@@ -122,22 +124,22 @@ def run_nitrate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_yearly_sample_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return yearly_sample_counts(t.lab_results, t.stations, t.territories)
+    return yearly_sample_counts(in_region_rows(t.lab_results, t.stations, t.territories))
 
 
 def run_annual_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return annual_stats(t.lab_results, t.stations, t.territories)
+    return annual_stats(in_region_rows(t.lab_results, t.stations, t.territories))
 
 
 def run_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return status_counts(t.lab_results, t.stations, t.territories)
+    return status_counts(in_region_rows(t.lab_results, t.stations, t.territories))
 
 
 def run_site_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return site_class(t.lab_results, t.stations, t.territories)
+    return site_class(in_region_rows(t.lab_results, t.stations, t.territories))
 
 
 def run_new_sites(spark: SparkSession, tables_dir: str) -> DataFrame:

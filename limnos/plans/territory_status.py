@@ -23,8 +23,9 @@ def site_assessments(bio: DataFrame, bands: DataFrame, lab: DataFrame, operation
     topic = lambda rows, code, name, good: rows.select(
         F.col(code).alias("station_code"), year, F.lit(name).alias("topic"), F.coalesce(good, F.lit(False)).alias("good"))
     classes = fish.station_year_series(operations, bands).where("series = 'ClasseIPR' AND result IS NOT NULL")
-    return (topic(hydrobiology.overall_class(bio, bands), "station_code", "biology", F.col("overall_class_id") <= WORST_GOOD_CLASS)
-            .union(topic(nitrate.annual_stats(lab, stations, territories), "station_code", "nitrates",
+    biology = hydrobiology.overall_class(hydrobiology.classed_rows(bio, bands))
+    return (topic(biology, "station_code", "biology", F.col("overall_class_id") <= WORST_GOOD_CLASS)
+            .union(topic(nitrate.annual_stats(nitrate.in_region_rows(lab, stations, territories)), "station_code", "nitrates",
                          F.col("mean_value") < nitrate.GOOD_STATUS_LIMIT))
             .union(topic(classes, "sta_code", "fish", F.col("result").isin(*GOOD_FISH_CLASSES))))
 

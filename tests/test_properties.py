@@ -12,6 +12,7 @@ from limnos.functions.projection import lambert93_to_wgs84, wgs84_to_lambert93,
 from limnos.operators.spatial import spatial_join
 from limnos.operators.timeseries import kendall_trend
 from limnos.plans import lab, sites, trends
+from limnos.sources.tables import Tables
 
 
 def test_decomposition_matches_pandas(spark, sf001):
@@ -72,7 +73,7 @@ def test_kendall_matches_brute_force(spark):
 
 
 def test_trend_verdict_counts_add_up(spark, sf001):
-    verdicts = trends.run_trends(spark, sf001)
+    verdicts = trends.trend_verdicts(Tables(spark, sf001).lab_results)
     counts = trends.run_verdict_counts(spark, sf001)
     assert counts.agg(F.sum("n_sites")).collect()[0][0] == verdicts.count()
 
@@ -134,7 +135,6 @@ def test_spatial_join_holes_edges_and_parts(spark):
 
 def test_bridge_is_independent_of_cell_size(spark, sf001):
     from limnos.operators.spatial import build_territory_bridge
-    from limnos.sources.tables import Tables
     t = Tables(spark, sf001)
     located = sites.located(t.stations).select("station_id", "coord_x", "coord_y")
     a = {tuple(r) for r in build_territory_bridge(located, t.territories)
@@ -183,7 +183,7 @@ def test_every_job_runs_on_odd_rows(spark, data_root, folder):
             bathing.run_analysis_fact, bathing.run_exceedance_days, algae.run_indicator_series,
             hydrobiology.run_territory_series, hydrobiology.run_append_new,
             invertebrates.run_wide_export, fish.run_atlas, fish.run_biennial_mean,
-            nitrate.run_status_counts, trends.run_trends, sites.run_territory_bridge]
+            nitrate.run_status_counts, trends.run_verdict_counts, sites.run_territory_bridge]
     d = f"{data_root}/{folder}"
     for job in jobs:
         job(spark, d).count()
