@@ -24,6 +24,8 @@ WINDOW = 8
 LEAST_WORDS, MOST_REPEATED = 20, 30
 #: Documents that the cost and selectivity of the rules are measured on.
 SAMPLE_DOCUMENTS = 2000
+#: Most often that a rule is repeated on a document to measure its cost.
+MOST_COPIES = 64
 
 #: Conditions that reject a document, over its text and the columns of ``measure_texts``.
 RULES: dict[str, str] = {
@@ -85,18 +87,40 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     }).drop("_text", "_words", "_lines", "_windows", "_placed", "_starts")
 
 
+def _seconds(sample: DataFrame, condition: str, copies: int) -> float:
+    """Time to test ``condition`` ``copies`` times on each row; the better of two runs."""
+    many = sample.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    times = []
+    for _ in range(2):
+        began = time.perf_counter()
+        # counted over the copies, as a filter would be applied before they are made
+        many.agg(F.count_if(F.expr(condition))).first()
+        times.append(time.perf_counter() - began)
+    return min(times)
+
+
 def order_rules(sample: DataFrame, rules: dict[str, str] = RULES) -> list[str]:
     """Names of ``rules``, most rejected for their cost on ``sample`` first.
 
-    ``sample`` has the columns of ``measure_texts`` and is read once for each rule.
+    ``sample`` has the columns of ``measure_texts``.  Most of a short job's time goes into starting
+    it, so the time of a job without a rule is taken off, and a rule is repeated on each row until its
+    own time shows, ``MOST_COPIES`` times at most.
     """
     sample = sample.cache()
     total = max(1, sample.count())
+    rejected = sample.agg(*(F.count_if(F.expr(rule)).alias(name) for name, rule in rules.items())).first()
+    idle: dict[int, float] = {}
     worth = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.where(rule).count()
-        worth[name] = (rejected + 0.5) / total / (time.perf_counter() - began)
+        copies, cost = 1, 0.0
+        while True:
+            if copies not in idle:
+                idle[copies] = _seconds(sample, "text IS NULL", copies)
+            cost = _seconds(sample, rule, copies) - idle[copies]
+            if cost > idle[copies] / 2 or copies >= MOST_COPIES:
+                break
+            copies *= 8
+        worth[name] = (rejected[name] + 0.5) / total / max(cost / copies, 1e-6)
     sample.unpersist()
     return sorted(rules, key=worth.__getitem__, reverse=True)
 

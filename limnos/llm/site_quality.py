@@ -4,7 +4,7 @@ A classifier fitted on a bounded labelled sample gives each document the probabi
 good.  These probabilities are summed up by host, and by path within the host.  Each host's share of
 good documents is shrunk towards that of the whole corpus, and each path's towards its host's, the
 more the fewer documents stand behind it; how strongly follows from how much hosts really differ
-(empirical Bayes).  A document's score is its own evidence on top of its site's share.
+(empirical Bayes).  A document's score is its own evidence on top of what the site's other documents show.
 """
 
 from __future__ import annotations
@@ -89,19 +89,51 @@ def _strength(groups: DataFrame, share: str, parent: Column) -> float:
     return float(min(1e4, max(1.0, spread / between - 1)))
 
 
-def site_posteriors(scored: DataFrame) -> DataFrame:
-    """``host``, ``path``, ``p_host`` and ``p_path`` (shrunk shares of good documents), and the whole's ``p_all``."""
-    paths = scored.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("p_text").alias("good"))
-    paths = paths.checkpoint()
-    p_all = paths.agg(F.sum("good") / F.sum("n")).first()[0] or 0.5
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    strength = _strength(hosts.withColumn("share", F.col("good") / F.col("n")), "share", F.lit(p_all))
-    shrunk = lambda good, n, parent, k: (good + k * parent) / (n + k)
-    hosts = hosts.select(F.col("host").alias("_host"), shrunk(F.col("good"), F.col("n"), F.lit(p_all), strength).alias("p_host"))
+def _shrunk(good: Column, n: Column, parent: Column, strength: Column | float) -> Column:
+    """A group's share of good documents, where its parent's share counts for ``strength`` documents more."""
+    return (F.greatest(good, F.lit(0.0)) + strength * parent) / (n + strength)
+
+
+def site_sums(scored: DataFrame) -> DataFrame:
+    """Documents and good ones of each ``host`` and ``path``, of the host, and what shrinks them.
+
+    ``p_all`` is the whole's share of good documents; ``k_host`` and ``k_path`` tell for how many
+    documents it, and the host's share, count.
+    """
+    paths = scored.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n_path"), F.sum("p_text").alias("good_path")).checkpoint()
+    p_all = paths.agg(F.sum("good_path") / F.sum("n_path")).first()[0] or 0.5
+    hosts = paths.groupBy(F.col("host").alias("_host")).agg(F.sum("n_path").alias("n_host"), F.sum("good_path").alias("good_host"))
+    k_host = _strength(hosts.select(F.col("n_host").alias("n"), (F.col("good_host") / F.col("n_host")).alias("share")), "share", F.lit(p_all))
     paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).drop("_host")
-    strength = _strength(paths.withColumn("share", F.col("good") / F.col("n")), "share", F.col("p_host"))
-    return paths.select("host", "path", "p_host", shrunk(F.col("good"), F.col("n"), F.col("p_host"), strength).alias("p_path"),
-                        F.lit(p_all).alias("p_all"))
+    p_host = _shrunk(F.col("good_host"), F.col("n_host"), F.lit(p_all), k_host)
+    k_path = _strength(paths.select(F.col("n_path").alias("n"), (F.col("good_path") / F.col("n_path")).alias("share"),
+                                    p_host.alias("p_host")), "share", F.col("p_host"))
+    return paths.withColumns({"p_all": F.lit(p_all), "k_host": F.lit(k_host), "k_path": F.lit(k_path)})
+
+
+def with_posteriors(sums: DataFrame, own: Column | None = None) -> DataFrame:
+    """``sums`` with ``p_host`` and ``p_path``, the shrunk shares of good documents.
+
+    With ``own``, each row is a document of that probability, which is left out of its site.
+    """
+    one, own = (0, F.lit(0.0)) if own is None else (1, own)
+    p_host = _shrunk(F.col("good_host") - own, F.col("n_host") - one, F.col("p_all"), F.col("k_host"))
+    return sums.withColumn("p_host", p_host).withColumn(
+        "p_path", _shrunk(F.col("good_path") - own, F.col("n_path") - one, F.col("p_host"), F.col("k_path")))
+
+
+def score_by_site(scored: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """``scored`` (from ``classify``) with its site's shares, ``score`` and ``kept``.
+
+    A site speaks for a document by its other documents only, so no text counts twice; one alone on
+    its site gets the whole's share, and its score is ``p_text``.
+    """
+    sums = site_sums(scored).withColumnsRenamed({"host": "_host", "path": "_path"})
+    joined = scored.join(sums, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")), "left")
+    logit = lambda p: F.log(F.col(p) / (1 - F.col(p)))
+    odds = logit("p_text") + logit("p_path") - logit("p_all")
+    return with_posteriors(joined, F.col("p_text")).withColumn("score", 1 / (1 + F.exp(-odds))).select(
+        "doc_id", "host", "path", "p_text", "p_host", "p_path", "score", (F.col("score") >= least_score).alias("kept"))
 
 
 def score_documents(documents: DataFrame, labelled: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -113,13 +145,7 @@ def score_documents(documents: DataFrame, labelled: DataFrame, least_score: floa
     """
     checkpoint_dir(documents.sparkSession)  # sets one where the session has none
     # written once, so that no text is read again for the sites
-    scored = classify(documents, fit_classifier(labelled)).checkpoint()
-    sites = site_posteriors(scored).withColumnsRenamed({"host": "_host", "path": "_path"})
-    logit = lambda p: F.log(F.col(p) / (1 - F.col(p)))
-    odds = logit("p_text") + logit("p_path") - logit("p_all")
-    return (scored.join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")), "left")
-            .withColumn("score", 1 / (1 + F.exp(-odds)))
-            .select("doc_id", "host", "path", "p_text", "p_host", "p_path", "score", (F.col("score") >= least_score).alias("kept")))
+    return score_by_site(classify(documents, fit_classifier(labelled)).checkpoint(), least_score)
 
 
 def with_sites(documents: DataFrame, pages: DataFrame) -> DataFrame:
