@@ -24,8 +24,9 @@ WINDOW = 8
 LEAST_WORDS, MOST_REPEATED = 20, 30
 #: Documents that the cost and selectivity of the rules are measured on.
 SAMPLE_DOCUMENTS = 2000
-#: Most often that a rule is repeated on a document to measure its cost.
-MOST_COPIES = 64
+SAMPLE_PARTS = 4
+#: How often a rule is repeated on a document to measure its cost, at first and at most.
+FEWEST_COPIES, MOST_COPIES = 8, 64
 
 #: Conditions that reject a document, over its text and the columns of ``measure_texts``.
 RULES: dict[str, str] = {
@@ -106,13 +107,14 @@ def order_rules(sample: DataFrame, rules: dict[str, str] = RULES) -> list[str]:
     it, so the time of a job without a rule is taken off, and a rule is repeated on each row until its
     own time shows, ``MOST_COPIES`` times at most.
     """
-    sample = sample.cache()
+    # a sample keeps the partitions of its table, nearly all of them empty
+    sample = sample.repartition(SAMPLE_PARTS).cache()
     total = max(1, sample.count())
     rejected = sample.agg(*(F.count_if(F.expr(rule)).alias(name) for name, rule in rules.items())).first()
     idle: dict[int, float] = {}
     worth = {}
     for name, rule in rules.items():
-        copies, cost = 1, 0.0
+        copies = FEWEST_COPIES
         while True:
             if copies not in idle:
                 idle[copies] = _seconds(sample, "text IS NULL", copies)
