@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnos.llm import bpe, decontamination, language, near_duplicates, secrets
+from limnos.operators.joins import without_keys
 from limnos.session import checkpoint_dir
 from limnos.sources.tables import read_table
 
@@ -35,14 +36,15 @@ def one_of_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir
     Rows that repeat this id are the same document and all stay, as do rows without an id.
     """
     groups = near_duplicates.link_near_duplicates(documents, shingle_words=DUPLICATE_WORDS, similarity=DUPLICATE_SIMILARITY)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    others = groups.where("doc_id <> component_id").select("doc_id").checkpoint()
+    return without_keys(documents, others, "doc_id")
 
 
 def without_benchmarks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    checkpoint_dir(spark)  # sets one where the session has none
     found = decontamination.find_contamination(documents, read_table(spark, tables_dir, "benchmark"))
-    return documents.join(found.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    return without_keys(documents, found.select("doc_id").checkpoint(), "doc_id")
 
 
 def without_secrets(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

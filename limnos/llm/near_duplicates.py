@@ -30,6 +30,7 @@ from limnos.llm.batches import map_batches, send_few_rows, small_batches
 from limnos.llm.components import connected_components
 from limnos.llm.metric_join import link_within
 from limnos.llm.shingles import WordHashes, sequence_hashes, split_words
+from limnos.operators.joins import likely_matches
 from limnos.session import checkpoint_dir
 from limnos.sources.tables import read_table
 
@@ -298,8 +299,9 @@ def link_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     regions = anchors.join(shared, "anchor").join(anchored.select("rep", "bins"), "rep")
     close = connected_components(_link_regions(regions, radius)).select(
-        F.col("node").alias("rep"), F.col("component").alias("region")).join(anchored.select("rep", "n_shingles"), "rep")
-    single = (texts.join(close.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        F.col("node").alias("rep"), F.col("component").alias("region")).join(anchored.select("rep", "n_shingles"), "rep").checkpoint()
+    reps = close.select(F.col("rep").alias("doc_id"))
+    single = (likely_matches(texts, reps, ["doc_id"]).join(reps, "doc_id", "left_semi").dropDuplicates(["doc_id"])
               .select(F.col("doc_id").alias("rep"), "text"))
     linked = _join_regions(single, close, shingle_words, radius, region_rows)
     groups = classes.join(linked, "rep", "left").select("identity", F.coalesce("component", "rep").alias("component"))
