@@ -20,3 +20,10 @@ def test_analyses_are_shuffled_once_and_sorted_afterwards(delivered):
     steps = _steps(lab.standardize(delivered))
     shuffles = [n for n, step in enumerate(steps) if "Exchange" in step]
     assert len(shuffles) == 1 and not any("Sort" in step for step in steps[shuffles[0]:])
+
+
+@pytest.mark.parametrize("job", [lab.q90_series])
+def test_no_task_gathers_the_rows_of_a_file(delivered, job):
+    steps = _steps(job(delivered))
+    last = max(n for n, step in enumerate(steps) if "Exchange" in step)
+    assert not any("Aggregate" in step or "Sort" in step for step in steps[last:])
