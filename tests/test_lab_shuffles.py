@@ -22,7 +22,7 @@ def test_analyses_are_shuffled_once_and_sorted_afterwards(delivered):
     assert len(shuffles) == 1 and not any("Sort" in step for step in steps[shuffles[0]:])
 
 
-@pytest.mark.parametrize("job", [lab.q90_series, lambda rows: lab.q90_series(rows, exact=False)])
+@pytest.mark.parametrize("job", [lab.q90_series, lambda rows: lab.q90_series(rows, exact=False), lab.store_comparison])
 def test_no_task_gathers_the_rows_of_a_file(delivered, job):
     steps = _steps(job(delivered))
     last = max(n for n, step in enumerate(steps) if "Exchange" in step)
