@@ -54,7 +54,7 @@ def byte_characters() -> list[str]:
 
 
 class WordBpe:
-    """Encoder and decoder made from the settings of a tokenizer file."""
+    """Encoder made from the settings of a tokenizer file; ``tokens`` has the strings to decode to."""
 
     def __init__(self, settings: dict):
         model = settings["model"]
@@ -201,10 +201,6 @@ class WordBpe:
                     for w in ([part] if part in self.special else self._words(part))]
         return [w for w in regex.split(r"\s+", text) if w] if SEPARATORS.search(text) else text.split()
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The token strings of ``ids``, joined by one space."""
-        return " ".join(map(self.tokens.__getitem__, ids))
-
 
 def vocabulary_path(folder: str | None = None) -> str:
     """Path of the vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -233,17 +229,14 @@ def encode_texts(documents: DataFrame, vocabulary_file: str) -> DataFrame:
 def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded`` (their text) of each row of ``encoded``.
 
-    Null ids decode to an empty text.
+    Null ids decode to an empty text.  Token strings are looked up in a constant array, so no
+    second Python process with a vocabulary of its own runs beside the one that encodes.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(WordBpe.from_file(vocabulary_file))
-
-    def decode(batch: pa.RecordBatch) -> dict[str, object]:
-        bpe = shared.value
-        return {"doc_id": batch.column("doc_id"), "ids": batch.column("ids"),
-                "decoded": [bpe.decode(ids or []) for ids in batch.column("ids").to_pylist()]}
-
-    return map_batches(encoded.select("doc_id", "ids"), decode,
-                       "doc_id long, ids array<int>, decoded string")
+    strings = WordBpe.from_file(vocabulary_file).tokens
+    # no token holds the null character: vocabularies have another one for that byte
+    every = F.split(F.lit("\0".join(strings.get(i, "") for i in range(max(strings) + 1))), "\0")
+    text = F.array_join(F.transform("ids", lambda i: every[i]), " ")
+    return encoded.select("doc_id", "ids", F.coalesce(text, F.lit("")).alias("decoded"))
 
 
 def token_digests(documents: DataFrame, vocabulary_file: str) -> DataFrame:
