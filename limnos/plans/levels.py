@@ -28,9 +28,13 @@ def borehole_attributes(stations: DataFrame) -> DataFrame:
             .withColumnRenamed("station_code", "code_bss"))
 
 
-def conform_readings(readings: DataFrame, stations: DataFrame, run_date: str) -> DataFrame:
-    """Distinct readings in the warehouse schema, with the borehole's surrogate id."""
+def conform_readings(readings: DataFrame, stations: DataFrame, run_date: str, often: bool = False) -> DataFrame:
+    """Distinct readings in the warehouse schema, with the borehole's surrogate id.
+
+    Jobs that do this ``often`` join the site register by a shuffle, so it doesn't pass through the driver each time.
+    """
     ids = borehole_attributes(stations).select("code_bss", "station_id")
+    ids = ids.hint("merge") if often else ids
     r = readings.distinct()
     return r.join(ids, "code_bss", "left").select(
         "code_bss", "station_id",

@@ -19,3 +19,9 @@ def test_no_keys_leave_every_row(spark):
     none = spark.range(0).select(F.col("id").alias("k"))
     rows = spark.range(5).select(F.col("id").alias("k"))
     assert without_keys(rows, none, "k").count() == 5 and likely_matches(rows, none, ["k"]).count() == 0
+
+
+def test_few_keys_get_a_small_bitmap(spark):
+    large, few = spark.range(100_000).withColumnRenamed("id", "k"), spark.range(0, 100_000, 1000).withColumnRenamed("id", "k")
+    kept = {row["k"] for row in likely_matches(large, few, ["k"], few.count()).collect()}
+    assert kept >= {*range(0, 100_000, 1000)} and 100 < len(kept) < 10_000

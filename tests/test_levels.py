@@ -29,3 +29,11 @@ def test_empty_target_starts_before_first_date(spark, sf001):
     everything = levels.run_level_load(spark, sf001, stored_through=None)
     distinct = spark.read.parquet(f"{sf001}/level_readings.parquet").distinct().count()
     assert everything.count() == distinct
+
+
+def test_repeated_loads_keep_the_register_off_the_driver(spark, sf0001):
+    readings, stations = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("level_readings", "stations"))
+    often = levels.conform_readings(readings, stations, "2025-01-15", often=True)
+    once = levels.conform_readings(readings, stations, "2025-01-15")
+    assert sorted(map(str, often.collect())) == sorted(map(str, once.collect()))
+    assert "Broadcast" not in often._jdf.queryExecution().executedPlan().toString()
